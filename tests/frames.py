@@ -7,7 +7,6 @@ from collections import Counter
 
 import duckdb
 import numpy as np
-import pandas as pd
 
 TABLES = ["tag_master", "analog_samples", "digital_samples", "hourly_summary", "equipment_capacity",
           "holiday_calendar", "request_batches", "load_forecast", "work_order_log"]
@@ -34,20 +33,9 @@ def _norm(v, digits: int):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str], digits: int = 6) -> Counter:
-    out = Counter()
-    for rec in df[columns].itertuples(index=False, name=None):
-        out[tuple(_norm(v, digits) for v in rec)] += 1
-    return out
-
-
 def spark_rows(sdf, digits: int = 6) -> tuple[list[str], Counter]:
     rows = sdf.collect()
     cols = sdf.columns
@@ -57,8 +45,18 @@ def spark_rows(sdf, digits: int = 6) -> tuple[list[str], Counter]:
     return cols, c
 
 
-def diff(spark_df, duck_df: pd.DataFrame, digits: int = 6) -> tuple[Counter, Counter]:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str], digits: int = 6) -> Counter:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    pick = [names.index(c) for c in columns]
+    out = Counter()
+    for rec in cur.fetchall():
+        out[tuple(_norm(rec[i], digits) for i in pick)] += 1
+    return out
+
+
+def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> tuple[Counter, Counter]:
     """Rows only in the Spark result and rows only in the reference result."""
     cols, s = spark_rows(spark_df, digits)
-    d = rows_of(duck_df.astype(object).where(pd.notna(duck_df), None), cols, digits)
+    d = duck_rows(con, sql, cols, digits)
     return s - d, d - s
