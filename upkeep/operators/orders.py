@@ -31,16 +31,16 @@ def capacity_thresholds(capacity: DataFrame) -> DataFrame:
 
 
 def first_threshold_crossing(forecast: DataFrame, thresholds: DataFrame,
-                             width: float | None = BAND_WIDTH) -> DataFrame:
-    """Earliest prediction per code inside ``[threshold, threshold + width)``."""
+                             width: float | None = BAND_WIDTH, by: tuple[str, ...] = ()) -> DataFrame:
+    """Earliest prediction per code (and per ``by`` columns) inside ``[threshold, threshold + width)``."""
     th = thresholds.where(F.col("threshold").isNotNull()).select("code", "threshold")
     j = forecast.join(th, "code")
     band = F.col("pred_amp_sum") >= F.col("threshold")
     if width is not None:
         band = band & (F.col("pred_amp_sum") < F.col("threshold") + F.lit(width))
-    first = (j.where(band).groupBy("code", "threshold")
+    first = (j.where(band).groupBy(*by, "code", "threshold")
              .agg(F.min(F.struct("time_stamp", "pred_amp_sum")).alias("f")))
-    return first.select("code", "threshold", F.col("f.time_stamp").alias("crossing_ts"),
+    return first.select(*by, "code", "threshold", F.col("f.time_stamp").alias("crossing_ts"),
                         F.col("f.pred_amp_sum").alias("pred_amp_sum"))
 
 
@@ -51,11 +51,11 @@ def work_order_candidates(crossings: DataFrame, holidays: DataFrame) -> DataFram
     return c.join(adj, "day", "left")
 
 
-def work_order_schedule(crossings: DataFrame, holidays: DataFrame) -> DataFrame:
+def work_order_schedule(crossings: DataFrame, holidays: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Work orders ``(code, pred_date, work_type, remark)`` for crossings that found a business day."""
     cand = work_order_candidates(crossings, holidays)
     return (cand.where(F.col("adjusted").isNotNull())
-            .select("code", F.col("adjusted").alias("pred_date"),
+            .select(*by, "code", F.col("adjusted").alias("pred_date"),
                     F.lit(WORK_TYPE_REGULAR).alias("work_type"), F.lit("").alias("remark")))
 
 
