@@ -77,7 +77,12 @@ def fill_linear(grid: DataFrame, keys: Sequence[str], value: str = "pamp_avg", o
     down = Window.partitionBy(*keys, "_blk").orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, 0)
     df = (df.withColumn("_pin", F.last("_known", ignorenulls=True).over(up))
           .withColumn("_nin", F.last("_known", ignorenulls=True).over(down)))
-    per = df.groupBy(*keys, "_blk").agg(F.max("_known").alias("_lk"), F.min("_known").alias("_fk"))
+    known_idx = F.when(F.col(value).isNotNull(), F.col("idx"))
+    per = df.groupBy(*keys, "_blk").agg(
+        F.max(known_idx).alias("_li"), F.max_by(F.col(value), known_idx).alias("_lv"),
+        F.min(known_idx).alias("_fi"), F.min_by(F.col(value), known_idx).alias("_fv"))
+    per = (per.withColumn("_lk", F.when(F.col("_li").isNotNull(), F.struct(F.col("_li").alias("i"), F.col("_lv").alias("v"))))
+           .withColumn("_fk", F.when(F.col("_fi").isNotNull(), F.struct(F.col("_fi").alias("i"), F.col("_fv").alias("v")))))
     bw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     bwd = Window.partitionBy(*keys).orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per = (per.withColumn("_pb", F.last("_lk", ignorenulls=True).over(bw))

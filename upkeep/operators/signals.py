@@ -63,7 +63,9 @@ def span_details(tags: DataFrame, named: DataFrame) -> DataFrame:
         aggs.append(F.min(F.when((F.col("role") == r) & valued, F.col("time_stamp"))).alias(f"first_{r}"))
         aggs.append(F.max(F.when((F.col("role") == r) & valued, F.col("time_stamp"))).alias(f"last_{r}"))
     aggs.append(F.min("time_stamp").alias("earliest"))
-    aggs.append(F.min(F.when(F.col("role") == VALVE, F.struct("time_stamp", "str_val"))).alias("valve_first"))
+    is_valve = F.col("role") == VALVE
+    aggs.append(F.min(F.when(is_valve, F.col("time_stamp"))).alias("valve_first_ts"))
+    aggs.append(F.min_by(F.when(is_valve, F.col("str_val")), F.when(is_valve, F.col("time_stamp"))).alias("valve_first_val"))
     per = named.groupBy("code").agg(*aggs)
     firsts = [F.col(f"first_{r}") for r in ROLES]
     lasts = [F.col(f"last_{r}") for r in ROLES]
@@ -77,8 +79,8 @@ def span_details(tags: DataFrame, named: DataFrame) -> DataFrame:
         span_start.alias("span_start"), span_end.alias("span_end"),
         tc.floor_seconds(F.col("earliest")).alias("grid_start_sec"),
         tc.floor_seconds(span_end).alias("grid_end_sec"),
-        F.coalesce(F.col("valve_first.str_val") == F.lit(OPEN), F.lit(False)).alias("valve_opens_first"),
-        F.col("valve_first.time_stamp").alias("valve_first_ts"),
+        F.coalesce(F.col("valve_first_val") == F.lit(OPEN), F.lit(False)).alias("valve_opens_first"),
+        "valve_first_ts",
         *[F.col(f"first_{r}") for r in ROLES],
     )
     return out.withColumn("grid_start", tc.from_seconds(F.col("grid_start_sec"))) \
