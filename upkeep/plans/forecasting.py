@@ -135,3 +135,33 @@ def load_since_shutdown(spark: SparkSession, folder: str) -> DataFrame:
     return (per.join(th, "code", "left")
             .select("code", F.col("last.ds").alias("last_hour"), F.col("last.y").alias("y"), "last_reset",
                     "threshold", F.try_divide(F.col("last.y"), F.col("threshold")).alias("share")))
+
+
+def fleet_forecast_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine of the nightly run: ``success`` or ``fit_failed``; machines too short are not fit."""
+    p = fleet_plan(spark, folder)
+    res = grouped.forecast_with_status(p.training, p.midnights, CODE_KEYS)
+    return res.groupBy("code").agg(F.max(F.col("status") == grouped.FIT_FAILED).alias("failed")).select(
+        "code", F.when(F.col("failed"), grouped.FIT_FAILED).otherwise(grouped.OK).alias("result"))
+
+
+def run_fleet_nightly(spark: SparkSession, folder: str, out_root: str, clock=None) -> dict[str, str]:
+    """Forecast every machine, upsert the predictions, append work orders and report failed fits.
+
+    Each output goes to a new folder under ``out_root``; the stored tables are only read.
+    """
+    clock = clock if clock is not None else sk.run_clock()
+    preds = materialize(fleet_nightly_forecast(spark, folder), "fleet-predictions")
+    paths = {name: f"{out_root}/{name}" for name in ("load_forecast", "work_order_log", "fit_status")}
+    sk.write_new_table(sk.upsert(tb.read_forecast(spark, folder), preds, ["code", "time_stamp"], clock),
+                       paths["load_forecast"])
+    orders = po.schedule_from(spark, folder, preds)
+    sk.write_new_table(sk.append(tb.read_work_orders(spark, folder), orders, clock), paths["work_order_log"])
+    sk.write_new_table(fleet_forecast_status(spark, folder), paths["fit_status"])
+    return paths
+
+
+def run_forecast_merge(spark: SparkSession, folder: str, target: str, new_rows: DataFrame | None = None,
+                       clock=None) -> str:
+    """Write the forecast table with new predictions upserted to a new folder ``target``."""
+    return sk.write_new_table(forecast_merge(spark, folder, new_rows, clock), target)
