@@ -89,3 +89,16 @@ def duplicate_request_files(batches: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select(F.col("first.batch_id").alias("first_batch_id"), "copies", "batch_ids", "last_received")
     )
+
+
+def read_request_files(spark, path: str) -> DataFrame:
+    """Request files on disk (one JSON document per file) as a request-batch table.
+
+    Each file is read whole, so pretty-printed bodies are kept intact;
+    ``batch_id`` is a stable hash of the file path and ``received_at`` its
+    modification time.
+    """
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", "modificationTime", F.col("content").cast("string").alias("body")))
+    return files.select(F.xxhash64("path").alias("batch_id"),
+                        F.col("modificationTime").cast(T.TimestampNTZType()).alias("received_at"), "body")
