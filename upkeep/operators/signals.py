@@ -25,14 +25,16 @@ def named_signals(tags: DataFrame, analog: DataFrame, digital: DataFrame) -> Dat
     """Cleaned samples of each code's chosen role tags, as ``(code, role, time_stamp, num_val, str_val, seq)``.
 
     Current and meter total come from the analog table, the valve from the
-    digital one.  Samples are narrowed to the chosen tags before the
-    last-arrival reduction, so other tags never reach the shuffle.
+    digital one.  The last-arrival reduction runs first, keyed by tag and
+    time stamp, so a tag holding a large share of all samples is spread over
+    many tasks; only then are the samples joined to the (small) chosen-tag
+    list, which adaptive execution broadcasts when it is small enough.
     """
     chosen = tag_role_resolution(tags).select("code", "role", "tag_id")
     a_tags = chosen.where(F.col("role").isin(AMP, AMP_TOTAL))
     d_tags = chosen.where(F.col("role") == VALVE)
-    a = clean_samples(analog.join(a_tags.select("tag_id"), "tag_id", "left_semi"))
-    d = clean_samples(digital.join(d_tags.select("tag_id"), "tag_id", "left_semi"))
+    a = clean_samples(analog)
+    d = clean_samples(digital)
     a = a.join(a_tags, "tag_id").select(
         "code", "role", "time_stamp", F.col("tag_val").alias("num_val"),
         F.lit(None).cast("string").alias("str_val"), "seq")
