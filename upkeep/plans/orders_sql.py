@@ -35,3 +35,10 @@ SELECT code, pred_date, work_type, remark, txn_time, count(*) OVER (PARTITION BY
 FROM work_order_log
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY txn_time DESC, pred_date DESC, remark DESC NULLS LAST) = 1
 """
+
+UNSCHEDULED_CROSSINGS_SQL = CROSSING_CTES + ", days AS (SELECT DISTINCT CAST(crossing_ts AS DATE) AS day FROM crossing), " \
+    + BUSINESS_DAY_CTES.replace("WITH hol AS", "hol AS", 1) + """
+SELECT c.code, c.crossing_ts, 'no_business_day' AS result
+FROM crossing c JOIN adjusted a ON a.day = CAST(c.crossing_ts AS DATE)
+WHERE a.adjusted IS NULL
+"""

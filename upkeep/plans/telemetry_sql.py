@@ -263,3 +263,26 @@ SELECT l.source, l.tag_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_
 FROM late l JOIN stamps s ON s.source = l.source AND s.tag_id = l.tag_id
 GROUP BY l.source, l.tag_id
 """
+
+HELD_SIGNAL_INTERVALS_SQL = DENSE_GRID_CTES + """
+, covered AS (
+    SELECT code, role, s, h.n AS num_val, h.x AS str_val FROM held WHERE NOT is_sample AND h IS NOT NULL
+), flagged AS (
+    SELECT *, CASE WHEN lag(s) OVER w IS NULL OR lag(s) OVER w <> s - INTERVAL 1 SECOND
+                     OR lag(num_val) OVER w IS DISTINCT FROM num_val
+                     OR lag(str_val) OVER w IS DISTINCT FROM str_val THEN 1 ELSE 0 END AS new_run
+    FROM covered WINDOW w AS (PARTITION BY code, role ORDER BY s)
+), numbered AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY code, role ORDER BY s) AS run_id FROM flagged
+)
+SELECT code, role, min(s) AS start_ts, max(s) + INTERVAL 1 SECOND AS end_ts,
+       any_value(num_val) AS num_val, any_value(str_val) AS str_val
+FROM numbered GROUP BY code, role, run_id
+"""
+
+SUMMARY_STATUS_SQL = DENSE_GRID_CTES + """
+SELECT t.code, CASE WHEN k.code IS NULL THEN 'missing_tag' WHEN len(e.empty_roles) > 0 THEN 'empty_signal'
+                    ELSE 'success' END AS result
+FROM (SELECT DISTINCT code FROM tag_master) t
+LEFT JOIN complete k ON k.code = t.code LEFT JOIN empty e ON e.code = t.code
+"""
