@@ -45,11 +45,6 @@ def from_seconds(sec: Column) -> Column:
     return F.timestamp_add("SECOND", sec, _epoch())
 
 
-def from_micros(us: Column) -> Column:
-    """The ``timestamp_ntz`` of microseconds since the epoch."""
-    return F.timestamp_add("MICROSECOND", us, _epoch())
-
-
 def hour_floor(sec: Column) -> Column:
     """Start of the clock hour holding a whole-second count."""
     return sec - F.pmod(sec, F.lit(HOUR))

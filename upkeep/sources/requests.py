@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from upkeep import schemas
 
@@ -91,7 +91,7 @@ def duplicate_request_files(batches: DataFrame) -> DataFrame:
     )
 
 
-def read_request_files(spark, path: str) -> DataFrame:
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     """Request files on disk (one JSON document per file) as a request-batch table.
 
     Each file is read whole, so pretty-printed bodies are kept intact;
