@@ -57,6 +57,21 @@ def test_ets_continues_line():
     assert np.allclose(ets.predict(model, steps), 3.0 * (1439 + steps) + 7.0, rtol=1e-3)
 
 
+def test_seasonal_ets_continues_line_and_season():
+    h = np.arange(1440, dtype=float)
+    model = ets.fit(3.0 * h + 7.0, seasonal=True)
+    steps = np.arange(1, 61) * 24.0
+    assert np.allclose(ets.predict(model, steps), 3.0 * (1439 + steps) + 7.0, rtol=1e-3)
+    assert len(model["season"]) == ets.SEASON
+
+
+def test_grouped_seasonal_ets(spark):
+    ys = [2.0 * i + 50.0 * np.cos(2 * np.pi * i / 24.0) for i in range(480)]
+    fut = future_frame(spark, 480)
+    out = grouped.forecast(training_frame(spark, ys), fut, ["batch_id", "pos"], kind="ets_seasonal").collect()
+    assert len(out) == 60 and all(np.isfinite(r["pred_amp_sum"]) for r in out)
+
+
 def training_frame(spark, ys, key=(1, 0)):
     rows = [(key[0], key[1], "c", i, T0 + timedelta(hours=i), None if y is None else float(y))
             for i, y in enumerate(ys)]

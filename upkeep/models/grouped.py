@@ -48,7 +48,7 @@ def _forecaster(kind: str, key_names: list[str]):
                 pred = trend_seasonal.predict_frame(model, fut)
             else:
                 known = train[train["y"].notna()]
-                model = ets.fit(known["y"].to_numpy(dtype=float))
+                model = ets.fit(known["y"].to_numpy(dtype=float), seasonal=(kind == "ets_seasonal"))
                 steps = fut["idx"].to_numpy() - known["idx"].to_numpy().max()
                 pred = ets.predict(model, steps)
             if not np.all(np.isfinite(pred)):

@@ -53,10 +53,13 @@ def cumulative_current_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return later_request_wins(preds, p.anchored)
 
 
-def ets_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponential-smoothing predictions per accepted request at its 60 future midnights."""
+def ets_forecast(spark: SparkSession, folder: str, seasonal: bool = False) -> DataFrame:
+    """Exponential-smoothing predictions per accepted request at its 60 future midnights.
+
+    With ``seasonal`` an additive 24-hour season is smoothed along with level and trend.
+    """
     p = request_plan(spark, folder)
-    return grouped.forecast(p.training, p.midnights, REQUEST_KEYS, kind="ets")
+    return grouped.forecast(p.training, p.midnights, REQUEST_KEYS, kind="ets_seasonal" if seasonal else "ets")
 
 
 def forecast_merge(spark: SparkSession, folder: str, new_rows: DataFrame | None = None, clock=None) -> DataFrame:
