@@ -18,7 +18,7 @@ from upkeep.llm.sharding import balanced_shards
 from upkeep.llm.token_store import read_tokens, write_tokens
 from upkeep.llm.toxicity import fit_toxicity, toxic_passages
 from upkeep.llm.warc import page_id, read_archives, with_revisits, write_archives
-from upkeep.session import fresh_folder
+from upkeep.session import fresh_folder, workers_can_import
 
 #: Words in a packed training sequence.
 SEQUENCE_WORDS = 2048
@@ -27,6 +27,7 @@ LIKELY = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    workers_can_import(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
