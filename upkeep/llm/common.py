@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upkeep.session import checkpoint_root
+from upkeep.session import checkpoint_root, fresh_folder
 
 SAMPLE_PER_CLASS = 20_000
 
@@ -65,3 +67,23 @@ def bounded_broadcast(rows: DataFrame, most: int = 500_000) -> DataFrame:
     """
     rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes a frame to a new shared folder and reads it back; the folder goes at the end.
+
+    Parquet takes far less room than a checkpoint, which matters for tables of keys.  What leaves the block must be checkpointed.
+    """
+    folder, number = fresh_folder(spark, "scratch"), itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,17 +5,19 @@ is cut into more segments than that, a number fixed for each band of sizes.  Mem
 at least one segment that is not empty must hold the same subset in both.  That gives three steps.
 
 1. Every set emits a key for each of its subsets.  A set with more unshared keys than its allowed differences
-   has no partner and is done.  Most documents end here, and what travels is two numbers a key.
-2. The sets that stay also index the one-deletion neighbourhoods of some segments.  A segment without a near match
+   has no partner and is done.  Most documents end here, and what travels is two numbers a key.  Those that stay are tried
+   again with a segment for each member, which also finds sets that share only a long passage.
+2. What is left also indexes the one-deletion neighbourhoods of some segments.  A segment without a near match
    counts for two differences.  What is still missing is allocated to the set's cheapest shared keys, those that the fewest sets have.
 3. Candidates of these keys are verified on the whole sets.  A set is first compared with the most central member it meets.
-   Only sets that are then still in different groups are compared with each other, so that a group of thousands of copies
-   costs one comparison a member, and no link between groups is lost.
+   Only sets that are then still in different groups are compared with each other, and only if the members that either has
+   alone leave room for a match.  So a group of thousands of copies costs about one comparison a member, and no link between
+   groups is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from xxhash import xxh3_64_intdigest
 
-from upkeep.llm.common import bounded_broadcast, checkpointed, chunks
+from upkeep.llm.common import bounded_broadcast, checkpointed, chunks, scratch
 
 SHINGLE = 5
 #: Upper set sizes of the bands.
@@ -61,7 +63,7 @@ def shingles(text: str | None) -> np.ndarray:
 def segments(band: np.ndarray) -> np.ndarray:
     """Segments of a band: over a quarter of its largest size, so that enough of them are not empty."""
     size = BANDS[band]
-    return np.where(size <= SMALL, 1 << 16, (size * 0.28).astype(np.int64) + 32)
+    return np.where(size <= SMALL, 1 << 16, (size * 0.27).astype(np.int64) + 16)
 
 
 def bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -126,10 +128,13 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """48 bits of each key, so that the shuffle is small; two keys that agree by chance only keep a set in play.
+
+    slot is twice the doc_id, plus 1 for keys of the band below.
+    """
     for frame in chunks(frames, "text"):
-        sets = [shingles(t) for t in frame.text]
-        keys = subset_keys(sets)
-        yield pd.DataFrame({"key": keys["key"].astype(np.int64), "digest": _digests(sets)[:, 0][keys["owner"]], "lower": keys["lower"]})
+        keys = subset_keys([shingles(t) for t in frame.text])
+        yield pd.DataFrame({"key": (keys["key"] >> np.uint64(16)).astype(np.int64), "slot": frame.doc_id.to_numpy(np.int64)[keys["owner"]] * 2 + keys["lower"]})
 
 
 def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,74 +172,101 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= 80 * (both - common)).select("a", "b")
 
 
-def _probes(keys: DataFrame, limits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Allocate each set's missing differences to its cheapest shared keys.
+def _probes(segments: DataFrame, limits: DataFrame) -> DataFrame:
+    """Allocate each set's missing differences to its cheapest shared keys; returns the chosen (key, id).
 
-    Returns the chosen (key, id), and all shared subsets (key, id, sets): how many sets have the key.
+    A segment without a near match counts for two differences, one whose subset no other set has for one.
     """
-    counts = keys.groupBy("key").agg(F.count("*").alias("sets"))
-    counted = checkpointed(keys.join(counts, "key"))
     slot = ["id", "lower"]
-    by_segment = counted.groupBy(*slot, "segment").agg(
-        F.max(F.when(F.col("kind") < 2, F.col("sets"))).alias("subset"), F.max(F.when(F.col("kind") == 2, F.col("sets"))).alias("near")
-    )
-    unmatched = by_segment.groupBy(*slot).agg(F.sum(F.when(F.col("near") == 1, 2).when(F.col("subset") == 1, 1).otherwise(0)).alias("free"))
+    free = F.when(F.col("near") == 1, 2).when(F.col("sets") == 1, 1).otherwise(0)
+    unmatched = segments.groupBy(*slot).agg(F.sum(free).alias("free"))
     missing = limits.join(unmatched, slot).select(*slot, (F.col("most") + 1 - F.col("free")).alias("missing")).where("missing > 0")
-    shared = counted.where("kind < 2 and sets > 1").select("key", *slot, "sets")
     cheapest = Window.partitionBy(*slot).orderBy("sets", "key")
-    chosen = shared.join(missing, slot).withColumn("place", F.row_number().over(cheapest)).where("place <= missing").select("key", "id")
-    return checkpointed(chosen), shared.select("key", "id", "sets")
+    shared = segments.where("sets > 1").join(missing, slot)
+    return shared.withColumn("place", F.row_number().over(cheapest)).where("place <= missing").select("key", "id")
 
 
-def _links(sets: DataFrame) -> DataFrame:
+def _links(sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) between similar sets (id, members) that connect all that similarity connects."""
     own, lower = F.col("most_own").alias("most"), F.col("most_lower").alias("most")
     limits = sets.select("id", F.lit(False).alias("lower"), own).union(sets.select("id", F.lit(True), lower).where("most >= 0"))
-    chosen, shared = _probes(sets.select("id", "members").mapInPandas(_near_keys, "key long, id long, lower boolean, segment long, kind byte"), limits)
-    met = checkpointed(shared.join(chosen.select("key").distinct(), "key", "left_semi"))
+    keys = sets.select("id", "members").mapInPandas(_near_keys, "key long, id long, lower boolean, segment int, kind byte")
+    counted = keys.withColumn("sets", F.count("*").over(Window.partitionBy("key")))
+    subset = F.max(F.when(F.col("kind") < 2, F.struct("sets", "key")))
+    segments = keep(counted.groupBy("id", "lower", "segment").agg(subset.alias("subset"), F.max(F.when(F.col("kind") == 2, F.col("sets"))).alias("near")).select("id", "lower", "subset.*", "near"))
+    chosen = keep(_probes(segments, limits))
+    met = keep(segments.where("sets > 1").select("key", "id", "sets").join(chosen.select("key").distinct(), "key", "left_semi"))
+
     central = met.groupBy("id").agg(F.sum("sets").alias("weight"))
     hubs = met.join(central, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub"))
     first = (
         chosen.join(hubs, "key").where("id != hub.id").groupBy("id", "hub").count()
         .groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("id").alias("a"), F.col("best.hub.id").alias("b"))
     )
-    links = checkpointed(_verified(first, sets))
+    links = keep(_verified(first, sets))
+
     groups = components(links)
-    grouped = lambda rows: rows.select("key", "id").join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-    inside = checkpointed(grouped(met))
+    known = bounded_broadcast(
+        sets.select("id", F.size("members").alias("size"), "alone").join(groups, F.col("id") == F.col("node"), "left")
+        .select("id", "size", "alone", F.coalesce("component", "id").alias("group"))
+    )
+    grouped = lambda rows: rows.select("key", "id").join(known, "id")
+    inside = grouped(met)
     several = inside.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    inside = inside.join(several, "key", "left_semi")
-    meetings = inside.select("key", "group").distinct()
-    meetings = meetings.join(meetings.withColumnRenamed("group", "other"), "key").where(F.col("group") != F.col("other"))
+    inside = keep(inside.join(several, "key", "left_semi"))
+    probes = grouped(chosen).join(several, "key", "left_semi")
+    meetings = probes.select("key", "group").distinct().join(inside.select("key", F.col("group").alias("other")).distinct(), "key").where(F.col("group") != F.col("other"))
     across = (
-        grouped(chosen).join(meetings, ["key", "group"])
-        .join(inside.select("key", F.col("id").alias("met"), F.col("group").alias("other")), ["key", "other"])
+        probes.join(meetings, ["key", "group"])
+        .join(inside.select("key", F.col("group").alias("other"), F.col("id").alias("met"), F.col("size").alias("met_size"), F.col("alone").alias("met_alone")), ["key", "other"])
+        .where(9 * (F.col("alone") + F.col("met_alone")) <= F.col("size") + F.col("met_size"))  # members that only one of them has
         .select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
     )
     return links.union(_verified(across, sets))
 
 
+def _alone(sets: DataFrame) -> DataFrame:
+    """(id, alone): members that no other set has, for the sets with no more of them than differences allowed.
+
+    This is the finest partition, a segment for each member.
+    """
+    unshared = sets.select("id", F.explode("members").alias("member")).groupBy("member").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    counts = sets.select("id", "most_own").join(unshared.groupBy("id").agg(F.count("*").alias("alone")), "id", "left")
+    return bounded_broadcast(counts.select("id", F.coalesce("alone", F.lit(0)).alias("alone"), "most_own").where("alone <= most_own").drop("most_own"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of (doc_id long, text string): doc_id, n_shingles, component_id.
 
     component_id is the smallest doc_id that links of similarity 0.8 or more reach; a document without words is linked with nothing.
-    doc_id must be unique; rows with a null doc_id come back with a null component_id.
+    doc_id must be unique and within 62 bits; rows with a null doc_id come back with nulls.
     """
-    texts = docs.select("doc_id", "text")
-    sized = checkpointed(texts.where("doc_id is not null").mapInPandas(_sets, "doc_id long, n_shingles long, digest long, check long, most_own long, most_lower long"))
-    exact = ["digest", "check", "n_shingles"]
-    classes = sized.where("n_shingles > 0").groupBy(*exact).agg(F.min("doc_id").alias("id"), F.first("most_own").alias("most_own"), F.first("most_lower").alias("most_lower"))
-    unshared = (
-        texts.where("doc_id is not null").mapInPandas(_keys, "key long, digest long, lower boolean")
-        .groupBy("key").agg(F.min("digest").alias("digest"), F.max("digest").alias("last"), F.max("lower").alias("lower"))
-        .where("digest = last").groupBy("digest").agg(F.count_if(~F.col("lower")).alias("own"), F.count_if("lower").alias("below"))
-    )
-    open_sets = bounded_broadcast(classes.join(unshared, "digest", "left").where(
-        (F.coalesce("own", F.lit(0)) <= F.col("most_own")) | (F.coalesce("below", F.lit(0)) <= F.col("most_lower"))
-    ).select("id", "most_own", "most_lower"))
-    members = texts.join(open_sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(_members, "id long, members array<long>")
-    sets = checkpointed(members.join(open_sets, "id"))
-    groups = components(_links(sets))
-    first = classes.join(groups, F.col("id") == F.col("node"), "left").select(*exact, F.coalesce("component", "id").alias("component_id"))
-    linked = sized.join(first, exact, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return linked.union(texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long"), F.lit(None).cast("long")))
+    texts, exact = docs.select("doc_id", "text"), ["digest", "check", "n_shingles"]
+    named = texts.where("doc_id is not null")
+    with scratch(docs.sparkSession) as keep:
+        sized = keep(named.mapInPandas(_sets, "doc_id long, n_shingles long, digest long, check long, most_own long, most_lower long"))
+        copied = sized.where("n_shingles > 0").groupBy(*exact).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+        copies = bounded_broadcast(sized.join(copied, exact).where("doc_id != id").select("doc_id", "id"))
+        different = named.join(copies, "doc_id", "left_anti")
+
+        unshared = (
+            different.mapInPandas(_keys, "key long, slot long")
+            .groupBy("key").agg(F.min("slot").alias("slot"), F.max("slot").alias("last"))
+            .where("slot = last").groupBy("slot").agg(F.count("*").alias("unshared"))
+        )
+        by_doc = unshared.groupBy(F.shiftright("slot", 1).alias("doc_id")).agg(
+            F.sum(F.when(F.col("slot") % 2 == 0, F.col("unshared"))).alias("own"), F.sum(F.when(F.col("slot") % 2 != 0, F.col("unshared"))).alias("below")
+        )
+        candidates = sized.where("n_shingles > 0").join(copies, "doc_id", "left_anti").join(by_doc, "doc_id", "left")
+        open_sets = bounded_broadcast(candidates.where(
+            (F.coalesce("own", F.lit(0)) <= F.col("most_own")) | (F.coalesce("below", F.lit(0)) <= F.col("most_lower"))
+        ).select(F.col("doc_id").alias("id"), "most_own", "most_lower"))
+
+        members = named.join(open_sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(_members, "id long, members array<long>")
+        sets = keep(members.join(open_sets, "id"))
+        groups = components(_links(sets.join(_alone(sets), "id"), keep))
+        result = (
+            sized.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("node", F.coalesce("id", "doc_id"))
+            .join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+        )
+        return checkpointed(result.union(texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long"), F.lit(None).cast("long"))))

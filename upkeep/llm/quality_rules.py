@@ -83,7 +83,8 @@ def ledger(measurements: DataFrame) -> DataFrame:
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
-    return measurements.withColumn("failures", total)
+    # A generator of one row: a filter on failures stays above it, instead of being moved down with a copy of all measurements.
+    return measurements.withColumn("failures", F.explode(F.array(total)))
 
 
 def passes(policy: Policy, failures: Column | str = "failures") -> Column:
