@@ -51,8 +51,8 @@ def fingerprints(rows: DataFrame, keys: list[str], text: str, span: int, gram: i
 def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """Where documents (doc_id, text) hold ``span`` consecutive words of items (item_id, text).
 
-    An item of fewer words, but at least one, must occur whole.  Returns a row for each document and item that share a
-    span: doc_id, item_id, places (array of the word indexes inside shared spans).  Null texts have no words.  Rows that
+    An item of fewer words, but at least one, must occur whole.  Returns a row for each shared span: doc_id, item_id,
+    start (index of its first word in the document), words (its length).  Longer matches give overlapping spans.  Null texts have no words.  Rows that
     repeat an item count once; doc_id must be unique.
     """
     tests = items.select("item_id", "text", words("text").alias("item_words")).where("size(item_words) > 0").dropDuplicates(["item_id", "text"]).withColumn("span", F.least(F.size("item_words"), F.lit(span)))
@@ -64,7 +64,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN, gram: in
         hits = _extended(docs, part, bounded_broadcast(pairs), length, k)
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, places array<int>")
+        return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(items.dtypes)['item_id']}, start int, words int")
     return found
 
 
@@ -84,10 +84,7 @@ def _extended(docs: DataFrame, items: DataFrame, pairs: DataFrame, span: int, gr
         F.sequence(i - (span - gram), i), lambda s: (s >= 0) & (s <= last)
     ))))
     shared = F.filter(starts, lambda s: F.array_contains("item_spans", F.array_join(F.slice("doc_words", s + 1, span), " ")))
-    return (
-        rows.withColumn("shared", shared).where("size(shared) > 0")
-        .select("doc_id", "item_id", F.array_distinct(F.flatten(F.transform("shared", lambda s: F.sequence(s, s + (span - 1))))).alias("places"))
-    )
+    return rows.select("doc_id", "item_id", F.explode(shared).alias("start"), F.lit(span).alias("words"))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     A document without words, or that shares nothing, has no items.
     """
     hits = benchmark_hits(docs, items).groupBy("doc_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.expr("start + words - 1")))))).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
     return docs.select("doc_id", F.size(words("text", exact=False)).cast("long").alias("n_words")).join(bounded_broadcast(hits), "doc_id", "left").select(

@@ -106,7 +106,7 @@ def fit_languages(examples: DataFrame) -> LanguageModel:
     parts = examples.dropna().mapInPandas(bundle, "label string, sums array<double>")
     totals = parts.select("label", F.posexplode("sums").alias("i", "x")).groupBy("label", "i").agg(F.sum("x").alias("x"))
     rows = totals.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).orderBy("label").collect()
-    vectors = np.array([[e.x for e in r.v] for r in rows], np.float32).reshape(len(rows), -1)
+    vectors = np.array([[e.x for e in r.v] for r in rows], np.float32).reshape(len(rows), DIMENSIONS)
     return LanguageModel([r.label for r in rows], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
