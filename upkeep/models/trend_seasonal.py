@@ -22,7 +22,9 @@ SEASONALITY_SCALE = 10.0
 TREND_SCALE = 5.0
 DAILY_ORDER = 4
 WEEKLY_ORDER = 3
-ITERATIONS = 30
+# A fit has settled when a step moves no fitted value by more than this share of the largest.
+SETTLED = 1e-8
+MOST_STEPS = 20_000
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -64,19 +66,19 @@ def fit(hours: np.ndarray, y: np.ndarray, epoch_days: np.ndarray) -> dict:
     prior = np.zeros(p)
     prior[0:2] = 1.0 / TREND_SCALE ** 2
     prior[n_trend:] = 1.0 / SEASONALITY_SCALE ** 2
+    gram, moment = X.T @ X, X.T @ ys
     w = np.linalg.lstsq(X, ys, rcond=None)[0]
-    for _ in range(ITERATIONS):
-        resid = ys - X @ w
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-12)
+    for _ in range(MOST_STEPS):
+        sigma2 = max(float(np.mean((ys - X @ w) ** 2)), 1e-12)
         pen = prior.copy()
         pen[2:n_trend] = 1.0 / (CHANGEPOINT_SCALE * (np.abs(w[2:n_trend]) + 1e-8))
-        lhs = np.vstack([X / np.sqrt(sigma2), np.diag(np.sqrt(pen))])
-        rhs = np.concatenate([ys / np.sqrt(sigma2), np.zeros(p)])
-        w_new = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
-        if np.allclose(w_new, w, rtol=1e-9, atol=1e-12):
-            w = w_new
-            break
+        w_new = np.linalg.solve(gram + sigma2 * np.diag(pen), moment)
+        moved = float(np.max(np.abs(X @ (w_new - w))))
         w = w_new
+        if moved < SETTLED:
+            break
+    else:
+        raise ValueError(f"the fit has not settled after {MOST_STEPS} steps; fitted values still move by {moved:.1e}")
     resid = ys - X @ w
     return {
         "scale": scale, "hour0": float(hours[0]), "span": span,

@@ -235,7 +235,7 @@ def aligned_state_intervals(grid: SignalGrid) -> DataFrame:
 def second_grid_window(grid: SignalGrid, start: str = "2026-02-26 06:00:00", end: str = "2026-02-26 07:00:00",
                        codes: list[str] | None = None) -> DataFrame:
     """One row per grid second in ``[start, end)`` for the chosen codes (all by default)."""
-    lo = tc.floor_seconds(F.lit(start).cast("timestamp_ntz"))
+    lo = tc.ceil_seconds(F.lit(start).cast("timestamp_ntz"))
     hi = tc.ceil_seconds(F.lit(end).cast("timestamp_ntz"))
     al = grid.aligned
     if codes is not None:

@@ -155,7 +155,7 @@ def run_fleet_nightly(spark: SparkSession, folder: str, out_root: str, clock=Non
     """
     clock = clock if clock is not None else sk.run_clock()
     preds = materialize(fleet_nightly_forecast(spark, folder), "fleet-predictions")
-    paths = {name: f"{out_root}/{name}" for name in ("load_forecast", "work_order_log", "fit_status")}
+    paths = {name: tb.table_path(out_root, name) for name in ("load_forecast", "work_order_log", "fit_status")}
     sk.write_new_table(sk.upsert(tb.read_forecast(spark, folder), preds, ["code", "time_stamp"], clock),
                        paths["load_forecast"])
     orders = po.schedule_from(spark, folder, preds)

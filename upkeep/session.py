@@ -23,6 +23,7 @@ def local_session(app: str = "upkeep", cores: str = "*", shuffle_partitions: int
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -52,17 +53,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df, purpose: str):
-    """Write ``df`` once to a new folder under the checkpoint folder and read it back.
+    """Compute ``df`` once into Spark's reliable checkpoint folder; ``purpose`` names the stage in job descriptions.
 
-    Cuts the lineage of a multi-stage plan: later stages plan against the
-    written table (with column pruning and filter push-down), a lost executor
-    does not recompute the stages before it, and plans built from several
-    joins of the same frame stay small.
+    Cuts the lineage of a multi-stage plan: a lost executor does not recompute
+    the stages before it, and plans built from several joins of the same frame
+    stay small.  Spark removes the files of frames that are no longer used when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is true.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    context.setLocalProperty("spark.job.description", purpose)
+    try:
+        return df.checkpoint()
+    finally:
+        context.setLocalProperty("spark.job.description", None)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -26,9 +26,11 @@ def parse_request_items(batches: DataFrame) -> DataFrame:
     An invalid body gives one row with ``bad_json`` true and null request fields.
     The raw anchor text is kept in ``anchor_text`` for reporting.
     """
+    # As the only element of an array, an object parses just when nothing but white space follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1)
     parsed = batches.select(
         "batch_id", "received_at",
-        F.json_object_keys("body").isNull().alias("bad_json"),
+        (F.json_object_keys("body").isNull() | ~alone).alias("bad_json"),
         F.from_json("body", schemas.REQUEST_BODY).alias("b"),
     )
     items = []

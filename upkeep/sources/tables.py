@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from upkeep import schemas
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, ending: str = ".parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}{ending}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

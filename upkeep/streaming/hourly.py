@@ -103,7 +103,7 @@ def incremental_hourly_refresh(spark: SparkSession, folder: str, steps: int = 3)
 
 def _sample_stream(spark: SparkSession, folder: str, name: str, schema, files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(tb.table_path(folder, name).replace(".parquet", "*.parquet")))
+            .parquet(tb.table_path(folder, name, "*.parquet")))
 
 
 def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int = 1,
