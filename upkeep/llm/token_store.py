@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -79,11 +80,13 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     """An encoder for a tokenizer file whose tokens never span white space.
 
     Such a tokenizer gives a text the ids of its space-separated pieces, one after the other, so each
-    different piece is encoded once.  Special tokens are not added.
+    different piece is encoded once.  A Python worker keeps its encoder, so that its next tasks
+    know the pieces too.  Special tokens are not added.
     """
     from tokenizers import Tokenizer
 
