@@ -72,6 +72,7 @@ def test_shared_spans_match_a_plain_search(spark):
 
 def test_near_duplicate_groups_match_all_pairs(spark):
     texts = ODD + [prose(n, 60 + 9 * n) for n in range(12)] + [edited(prose(n % 3, 60 + 9 * (n % 3)), n, n % 5) for n in range(30)] + [prose(0, 60), "One", "one"]
+    texts += [edited(prose(99, 150), n, 2 + n % 6) for n in range(40)]  # a cluster on both sides of the threshold
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("id", F.lit("clash"))
     sets = [set(shingles(t).tolist()) for t in texts]
     group = list(range(len(texts)))

@@ -10,9 +10,9 @@ at least one segment that is not empty must hold the same subset in both.  That
 2. What is left also indexes the one-deletion neighbourhoods of some segments.  A segment without a near match
    counts for two differences.  What is still missing is allocated to the set's cheapest shared keys, those that the fewest sets have.
 3. Candidates of these keys are verified on the whole sets.  A set is first compared with the most central member it meets.
-   Only sets that are then still in different groups are compared with each other, and only if the members that either has
-   alone leave room for a match.  So a group of thousands of copies costs about one comparison a member, and no link between
-   groups is lost.
+   Only sets that are then still in different groups are compared with each other, and only if two lower bounds of their
+   difference leave room for a match: the members that either has alone, and the bits in which their parity sketches differ.  So
+   a group of thousands of copies costs about one comparison a member, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE = 5
 BANDS = np.unique((1.7 ** np.arange(1, 48)).astype(np.int64))
 #: Sets up to this size get so many segments that each member has its own.
 SMALL = 64
+#: 64-bit words of a parity sketch.
+SKETCH = 16
 NEIGHBOURHOODS = 4  # one segment in so many is indexed with its one-deletion neighbourhood
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
@@ -119,6 +121,15 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([(int(_mix(s).sum()), int(_mix(s ^ _ODD[2]).sum())) for s in sets], np.uint64).reshape(-1, 2).astype(np.int64)
 
 
+def parity_sketch(members: np.ndarray) -> np.ndarray:
+    """SKETCH words whose bits say whether an odd number of members hash to them.
+
+    A member that only one of two sets has changes one bit, so their sketches differ in no more bits than the sets do in members.
+    """
+    odd = np.bincount((_mix(members ^ _ODD[0]) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in chunks(frames, "text"):
         sets = [shingles(t) for t in frame.text]
@@ -139,7 +150,8 @@ def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in chunks(frames, "text"):
-        yield pd.DataFrame({"id": frame.doc_id, "members": [shingles(t).astype(np.int64) for t in frame.text]})
+        sets = [shingles(t) for t in frame.text]
+        yield pd.DataFrame({"id": frame.doc_id, "members": [s.astype(np.int64) for s in sets], "sketch": [parity_sketch(s) for s in sets]})
 
 
 def _near_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,21 +218,25 @@ def _links(sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame
     links = keep(_verified(first, sets))
 
     groups = components(links)
+    words = range(SKETCH)
     known = bounded_broadcast(
-        sets.select("id", F.size("members").alias("size"), "alone").join(groups, F.col("id") == F.col("node"), "left")
-        .select("id", "size", "alone", F.coalesce("component", "id").alias("group"))
+        sets.select("id", F.size("members").alias("size"), "alone", *[F.col("sketch")[k].alias(f"w{k}") for k in words])
+        .join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component"),
+        100_000,
     )
     grouped = lambda rows: rows.select("key", "id").join(known, "id")
-    inside = grouped(met)
-    several = inside.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    inside = keep(inside.join(several, "key", "left_semi"))
-    probes = grouped(chosen).join(several, "key", "left_semi")
-    meetings = probes.select("key", "group").distinct().join(inside.select("key", F.col("group").alias("other")).distinct(), "key").where(F.col("group") != F.col("other"))
+    # At each key all but the largest group are compared with everything, so the largest is never compared with itself.
+    sizes = grouped(met).groupBy("key", "group").count()
+    largest = keep(sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
+    inside, probes = [grouped(rows).join(largest, "key").withColumn("minor", F.col("group") != F.col("largest")).drop("largest") for rows in (met, chosen)]
+    others = inside.select("key", *[F.col(c).alias(f"met_{c}") for c in inside.columns if c != "key"])
+    differing = sum(F.bit_count(F.col(f"w{k}").bitwiseXOR(F.col(f"met_w{k}"))) for k in words)
+    room = F.col("size") + F.col("met_size")
+    possible = (F.col("group") != F.col("met_group")) & (9 * (F.col("alone") + F.col("met_alone")) <= room) & (9 * differing <= room)
     across = (
-        probes.join(meetings, ["key", "group"])
-        .join(inside.select("key", F.col("group").alias("other"), F.col("id").alias("met"), F.col("size").alias("met_size"), F.col("alone").alias("met_alone")), ["key", "other"])
-        .where(9 * (F.col("alone") + F.col("met_alone")) <= F.col("size") + F.col("met_size"))  # members that only one of them has
-        .select(F.least("id", "met").alias("a"), F.greatest("id", "met").alias("b")).distinct()
+        probes.join(others.where("met_minor"), "key").where(possible)
+        .union(probes.where("minor").join(others.where("not met_minor"), "key").where(possible))
+        .select(F.least("id", "met_id").alias("a"), F.greatest("id", "met_id").alias("b")).distinct()
     )
     return links.union(_verified(across, sets))
 
@@ -262,7 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             (F.coalesce("own", F.lit(0)) <= F.col("most_own")) | (F.coalesce("below", F.lit(0)) <= F.col("most_lower"))
         ).select(F.col("doc_id").alias("id"), "most_own", "most_lower"))
 
-        members = named.join(open_sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(_members, "id long, members array<long>")
+        members = named.join(open_sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(_members, "id long, members array<long>, sketch array<long>")
         sets = keep(members.join(open_sets, "id"))
         groups = components(_links(sets.join(_alone(sets), "id"), keep))
         result = (
