@@ -1,8 +1,8 @@
 """Incremental and streaming hourly summaries.
 
 Both recompute only the machines touched by newly arrived samples, with the
-same operators as the batch summary, and upsert only the hours whose values
-changed.  Late samples and corrections therefore land in the hours they
+same operators as the batch summary, and log only the hours whose values
+changed or that no longer qualify.  Late samples and corrections therefore land in the hours they
 belong to, and the first and last hour of each machine stay withheld.
 """
 
@@ -22,14 +22,28 @@ KEYS = ["code", "time_stamp"]
 MEASURES = hr.MEASURES
 
 
-def _changed(recomputed: DataFrame, current: DataFrame) -> DataFrame:
-    """Recomputed rows that are new or differ (null-safe) from the current table."""
-    cur = current.select(*KEYS, *[F.col(m).alias(f"_c_{m}") for m in MEASURES], F.lit(True).alias("_have"))
-    j = recomputed.join(cur, KEYS, "left")
-    same = F.col("_have").isNotNull()
+def hourly_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All logged versions of hourly rows; ``withdrawn`` marks hours that no longer qualify."""
+    schema = st.log_schema(schemas.HOURLY_SUMMARY).add("withdrawn", "boolean")
+    return sk.read_or_empty(spark, f"{state_dir}/hourly_log", schema)
+
+
+def current_hourly(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """The hourly table with a ``logged`` flag: the newest logged row of an hour, or the stored one if there is none or it was withdrawn."""
+    newest = sk.latest_per_key(log, KEYS, ["version"]).where(~F.col("withdrawn")).select(*stored.columns)
+    kept = stored.join(newest.select(*KEYS), KEYS, "left_anti").select(*stored.columns)
+    return kept.withColumn("logged", F.lit(False)).unionByName(newest.withColumn("logged", F.lit(True)))
+
+
+def hourly_changes(recomputed: DataFrame, current: DataFrame) -> DataFrame:
+    """What to log for the recomputed equipment: new or different (null-safe) hours, and logged hours that are gone."""
+    cur = current.select(*KEYS, *[F.col(m).alias(f"_c_{m}") for m in MEASURES], "logged")
+    both = recomputed.select(*KEYS, *MEASURES, F.lit(True).alias("_now")).join(cur, KEYS, "full")
+    same = F.col("logged").isNotNull()
     for m in MEASURES:
         same = same & F.col(m).eqNullSafe(F.col(f"_c_{m}"))
-    return j.where(~same).select(*KEYS, *MEASURES)
+    gone = F.col("_now").isNull()
+    return both.where(F.when(gone, F.col("logged")).otherwise(~same)).select(*KEYS, *MEASURES, gone.alias("withdrawn"))
 
 
 def touched_codes(tags: DataFrame, *new_samples: DataFrame) -> DataFrame:
@@ -71,21 +85,19 @@ def refresh_step(spark: SparkSession, folder: str, state_dir: str, upto: dict[st
         return new_marks
     tags = tb.read_tags(spark, folder)
     version = st.next_version(spark, state_dir)
-    log_path = f"{state_dir}/hourly_log"
-    current = st.maintained(tb.read_hourly(spark, folder), st.read_log(spark, log_path, schemas.HOURLY_SUMMARY), KEYS)
+    current = current_hourly(tb.read_hourly(spark, folder), hourly_log(spark, state_dir))
     codes = touched_codes(tags, new_a, new_d)
-    changed = _changed(recompute(tags, seen_a, seen_d, codes), current.join(codes, "code", "left_semi"))
+    changed = hourly_changes(recompute(tags, seen_a, seen_d, codes), current.join(codes, "code", "left_semi"))
     stamped = (changed.withColumn("txn_time", clock if clock is not None else sk.run_clock())
                .withColumn("version", F.lit(version).cast("long")))
-    sk.append_rows(stamped.select(*st.log_schema(schemas.HOURLY_SUMMARY).fieldNames()), log_path)
+    sk.append_rows(stamped.select(*hourly_log(spark, state_dir).columns), f"{state_dir}/hourly_log")
     st.write_marks(spark, state_dir, new_marks, version)
     return new_marks
 
 
 def maintained_hourly(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
-    """The hourly table as maintained: stored rows plus every logged upsert, newest first."""
-    log = st.read_log(spark, f"{state_dir}/hourly_log", schemas.HOURLY_SUMMARY)
-    return st.maintained(tb.read_hourly(spark, folder), log, KEYS)
+    """The hourly table as maintained: stored rows with all logged changes applied."""
+    return current_hourly(tb.read_hourly(spark, folder), hourly_log(spark, state_dir)).drop("logged")
 
 
 def incremental_hourly_refresh(spark: SparkSession, folder: str, steps: int = 3) -> DataFrame:
@@ -122,7 +134,7 @@ def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_
     d = _sample_stream(spark, folder, "digital_samples", schemas.DIGITAL_SAMPLES, files_per_trigger).select(
         F.lit("digital").alias("source"), "tag_id", "time_stamp", F.lit(None).cast("double").alias("num_val"),
         F.col("tag_val").alias("str_val"), "seq")
-    raw_path, log_path = f"{state_dir}/raw", f"{state_dir}/hourly_log"
+    raw_path = f"{state_dir}/raw"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -139,11 +151,11 @@ def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_
             "tag_id", "time_stamp", F.col("str_val").alias("tag_val"), "seq")
         tags = tb.read_tags(s, folder)
         codes = touched_codes(tags, new)
-        current = st.maintained(tb.read_hourly(s, folder), st.read_log(s, log_path, schemas.HOURLY_SUMMARY), KEYS)
-        changed = _changed(recompute(tags, analog, digital, codes), current.join(codes, "code", "left_semi"))
+        current = current_hourly(tb.read_hourly(s, folder), hourly_log(s, state_dir))
+        changed = hourly_changes(recompute(tags, analog, digital, codes), current.join(codes, "code", "left_semi"))
         out = (changed.withColumn("txn_time", sk.run_clock())
                .withColumn("version", F.lit(batch_id + 1).cast("long")))
-        sk.append_rows(out.select(*st.log_schema(schemas.HOURLY_SUMMARY).fieldNames()), log_path)
+        sk.append_rows(out.select(*hourly_log(s, state_dir).columns), f"{state_dir}/hourly_log")
 
     writer = a.unionByName(d).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
