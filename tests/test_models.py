@@ -57,6 +57,16 @@ def test_ets_continues_line():
     assert np.allclose(ets.predict(model, steps), 3.0 * (1439 + steps) + 7.0, rtol=1e-3)
 
 
+def test_ets_weights_beat_a_dense_grid():
+    """For a random walk the best alpha lies at the edge of its range."""
+    y = np.random.default_rng(3).normal(size=1440).cumsum()
+    model = ets.fit(y)
+    error = lambda alpha, beta: ets._run(y, np.asarray(alpha), np.asarray(beta), None)[3]
+    grid = np.meshgrid(np.linspace(0, 1, 101), np.linspace(0, 1, 101))
+    assert model["alpha"] == 1.0
+    assert error(model["alpha"], model["beta"]) <= error(*grid).min()
+
+
 def test_seasonal_ets_continues_line_and_season():
     h = np.arange(1440, dtype=float)
     model = ets.fit(3.0 * h + 7.0, seasonal=True)
