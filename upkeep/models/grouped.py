@@ -11,12 +11,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from upkeep.models import ets, trend_seasonal
 from upkeep.session import workers_can_import
 
 OK, FIT_FAILED = "success", "fit_failed"
+FLEXIBILITIES = (0.001, 0.01, 0.05, 0.1, 0.5)
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
@@ -118,3 +119,48 @@ def fit_trend_seasonal(training: DataFrame, keys: Sequence[str]) -> DataFrame:
     workers_can_import(training.sparkSession)
     return (training.select(*keys, *carry, "idx", "ds", "y")
             .groupBy(*keys).applyInPandas(run, schema))
+
+
+def flexibility_errors(training: DataFrame, test: DataFrame, keys: Sequence[str],
+                       flexibilities: Sequence[float] = FLEXIBILITIES) -> DataFrame:
+    """Errors of one fit per series and trend flexibility on the ``actual`` values of ``test``.
+
+    Output: ``keys, flexibility, n, absolute, squared, failed`` with sums over the ``n`` test hours that have a value.
+    """
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf[~pdf["is_test"]].sort_values("idx")
+        held = pdf[pdf["is_test"] & pdf["y"].notna()].sort_values("idx")
+        rows = []
+        for flexibility in flexibilities:
+            try:
+                errors = trend_seasonal.predict_frame(trend_seasonal.fit_frame(train, flexibility), held) - held["y"].to_numpy()
+                failed = not np.all(np.isfinite(errors))
+            except (ValueError, IndexError, np.linalg.LinAlgError):  # no value to learn from, or not settled
+                errors, failed = np.zeros(0), True
+            rows.append((flexibility, len(held), float(np.abs(errors).sum()), float((errors ** 2).sum()), failed))
+        out = pd.DataFrame(rows, columns=["flexibility", "n", "absolute", "squared", "failed"])
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})[keys + list(out.columns)]
+
+    schema = T.StructType([training.schema[k] for k in keys] + [
+        T.StructField("flexibility", T.DoubleType()), T.StructField("n", T.IntegerType()),
+        T.StructField("absolute", T.DoubleType()), T.StructField("squared", T.DoubleType()),
+        T.StructField("failed", T.BooleanType())])
+    workers_can_import(training.sparkSession)
+    rows = training.select(*keys, "idx", "ds", "y", F.lit(False).alias("is_test")).unionByName(
+        test.select(*keys, "idx", "ds", F.col("actual").alias("y"), F.lit(True).alias("is_test")))
+    return rows.groupBy(*keys).applyInPandas(run, schema)
+
+
+def best_flexibility(errors: DataFrame) -> DataFrame:
+    """Mean errors per ``code`` and flexibility; the lowest mean absolute error is chosen, ties to the stiffer trend.
+
+    Errors are null when a fit failed or no test hour has a value.
+    """
+    usable = ~F.max("failed") & (F.sum("n") > 0)
+    scored = errors.groupBy("code", "flexibility").agg(
+        F.sum("n").cast("int").alias("n"), F.when(usable, F.sum("absolute") / F.sum("n")).alias("mae"),
+        F.when(usable, F.sqrt(F.sum("squared") / F.sum("n"))).alias("rmse"))
+    order = Window.partitionBy("code").orderBy(F.col("mae").asc_nulls_last(), "flexibility")
+    return scored.withColumn("chosen", F.col("mae").isNotNull() & (F.row_number().over(order) == 1))

@@ -40,8 +40,11 @@ def _seasonal(days: np.ndarray) -> np.ndarray:
     return np.hstack([_fourier(days, 1.0, DAILY_ORDER), _fourier(days, 7.0, WEEKLY_ORDER)])
 
 
-def fit(hours: np.ndarray, y: np.ndarray, epoch_days: np.ndarray) -> dict:
-    """Fit one series.  ``hours`` are hours since the first row, ``epoch_days`` the days since the epoch."""
+def fit(hours: np.ndarray, y: np.ndarray, epoch_days: np.ndarray, flexibility: float = CHANGEPOINT_SCALE) -> dict:
+    """Fit one series.  ``hours`` are hours since the first row, ``epoch_days`` the days since the epoch.
+
+    ``flexibility`` is the scale of the Laplace prior on slope changes.
+    """
     order = np.argsort(hours)
     hours, y, epoch_days = hours[order], y[order], epoch_days[order]
     n = len(y)
@@ -71,7 +74,7 @@ def fit(hours: np.ndarray, y: np.ndarray, epoch_days: np.ndarray) -> dict:
     for _ in range(MOST_STEPS):
         sigma2 = max(float(np.mean((ys - X @ w) ** 2)), 1e-12)
         pen = prior.copy()
-        pen[2:n_trend] = 1.0 / (CHANGEPOINT_SCALE * (np.abs(w[2:n_trend]) + 1e-8))
+        pen[2:n_trend] = 1.0 / (flexibility * (np.abs(w[2:n_trend]) + 1e-8))
         w_new = np.linalg.solve(gram + sigma2 * np.diag(pen), moment)
         moved = float(np.max(np.abs(X @ (w_new - w))))
         w = w_new
@@ -107,10 +110,11 @@ def _epoch_days(ds: pd.Series) -> np.ndarray:
     return (ds.astype("datetime64[us]").astype("int64").to_numpy() / 86_400_000_000.0)
 
 
-def fit_frame(train: pd.DataFrame) -> dict:
+def fit_frame(train: pd.DataFrame, flexibility: float = CHANGEPOINT_SCALE) -> dict:
     """Fit from a frame with ``idx``, ``ds`` and ``y`` columns, ignoring null ``y``."""
     tr = train[train["y"].notna()]
-    return fit(tr["idx"].to_numpy(dtype=float), tr["y"].to_numpy(dtype=float), _epoch_days(tr["ds"]))
+    return fit(tr["idx"].to_numpy(dtype=float), tr["y"].to_numpy(dtype=float), _epoch_days(tr["ds"]),
+               flexibility)
 
 
 def predict_frame(model: dict, future: pd.DataFrame) -> np.ndarray:

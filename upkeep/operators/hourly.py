@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from upkeep.functions import timecols as tc
 from upkeep.functions.roles import is_open
@@ -107,3 +107,34 @@ def summary_status(tags: DataFrame, grid: SignalGrid) -> DataFrame:
     return (codes.join(complete, "code", "left").join(failing, "code", "left")
             .select("code", F.when(F.col("complete").isNull(), "missing_tag")
                     .when(F.col("empty").isNotNull(), "empty_signal").otherwise("success").alias("result")))
+
+
+def stored_hours_audit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored hours that disagree with freshly summarised ones.
+
+    ``missing``: summarised but not stored.  ``changed``: a measure differs by more than a millionth of the larger
+    magnitude; ``changed_measures`` names them.  ``unsupported``: stored, and inside the code's summarised range, but no longer
+    summarised.  Hours outside that range are not judged.  ``fresh`` is read twice.
+    """
+    keys = ["code", "time_stamp"]
+    span = fresh.groupBy("code").agg(F.min("time_stamp").alias("first"), F.max("time_stamp").alias("last"))
+    judged = stored.join(span, "code").where(F.col("time_stamp").between(F.col("first"), F.col("last")))
+    sides = [rows.select(*keys, F.struct(*[_number(m) for m in MEASURES]).alias(side), *rest)
+             for rows, side, rest in ((judged, "old", ["txn_time"]), (fresh, "new", []))]
+    both = sides[0].join(sides[1], keys, "full")
+    differing = F.array_compact(F.array(*[F.when(~_same(F.col(f"old.{m}"), F.col(f"new.{m}")), F.lit(m)) for m in sorted(MEASURES)]))
+    names = F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), differing).otherwise(F.array().cast("array<string>"))
+    issue = (F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "unsupported")
+             .when(F.size("changed_measures") > 0, "changed"))
+    return (both.withColumn("changed_measures", names).withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select(*keys, "issue", "changed_measures", "txn_time"))
+
+
+def _number(measure: str) -> Column:
+    """A measure as a double, NaN as null."""
+    return F.nanvl(F.col(measure).cast("double"), F.lit(None).cast("double")).alias(measure)
+
+
+def _same(a: Column, b: Column) -> Column:
+    close = F.abs(a - b) <= F.lit(1e-6) * F.greatest(F.abs(a), F.abs(b))
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))

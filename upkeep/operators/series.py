@@ -151,6 +151,23 @@ def cumulative_current(filled: DataFrame, keys: Sequence[str], value: str = "val
             .drop("_blk", "_seg", "_rs", "_carry"))
 
 
+def operating_cycles(cum: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each machine's cycles between shutdowns: span, load, and the first hour that reached the service threshold.
+
+    ``cum`` is the cumulative series per ``code``.  A cycle starts at the first hour or at a reset, so every
+    hour belongs to exactly one.  A machine has one row an hour, which bounds the window over its resets.
+    """
+    series = Window.partitionBy("code").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = cum.select("code", "idx", "ds", "y", F.sum(F.col("is_reset").cast("int")).over(series).alias("cycle"))
+    reached = F.when(F.col("y") >= F.col("threshold"), F.col("ds"))
+    cycles = (numbered.join(thresholds.select("code", "threshold"), "code", "left").groupBy("code", "cycle")
+              .agg(F.min("ds").alias("cycle_start"), F.max("ds").alias("cycle_end"),
+                   F.count(F.lit(1)).cast("int").alias("hours"), F.max_by("y", "idx").alias("load"),
+                   F.first("threshold").alias("threshold"), F.min(reached).alias("reached_at")))
+    last = F.max("cycle").over(Window.partitionBy("code"))
+    return cycles.withColumn("is_last", F.col("cycle") == last).drop("cycle")
+
+
 def nearest_anchor(series_bounds: DataFrame) -> DataFrame:
     """The grid hour standing for each anchor: exact, else nearest, ties to the earlier hour.
 

@@ -13,6 +13,7 @@ from upkeep.sinks import tables as sk
 from upkeep.sources import tables as tb
 
 HOLDOUT_HOURS = 240
+TEST_WEEKS = 3
 TREND_SEASONAL, EXP_SMOOTHING = "trend_seasonal", "exp_smoothing"
 
 
@@ -140,6 +141,34 @@ def load_since_shutdown(spark: SparkSession, folder: str) -> DataFrame:
                     "threshold", F.try_divide(F.col("last.y"), F.col("threshold")).alias("share")))
 
 
+def service_cycle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every operating cycle between shutdowns in the stored history, with its load against the service threshold."""
+    thresholds = od.capacity_thresholds(tb.read_capacity(spark, folder))
+    return sr.operating_cycles(whole_history(tb.read_hourly(spark, folder)), thresholds)
+
+
+def forecast_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the trend-seasonal forecast over three held-out weeks per machine, for each trend flexibility.
+
+    Every test week has a series of its own that ends where the week starts, so no later hour takes part in
+    filling gaps or in finding shutdowns.  Machines with too little history for all three are left out.
+    """
+    history = whole_history(tb.read_hourly(spark, folder))
+    needed = sr.TRAINING_HOURS + TEST_WEEKS * sr.BLOCK_HOURS
+    sizes = history.groupBy("code").agg((F.max("idx") + 1).alias("size")).where(F.col("size") >= needed)
+    weeks = (sizes.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(TEST_WEEKS))))
+             .select("code", "week", (F.col("size") - F.col("week") * sr.BLOCK_HOURS).alias("start")))
+    keys = ["code", "week"]
+    known = history.select("code", "ds", "idx", "pamp_avg", "y").join(weeks, "code")
+    before = known.where(F.col("idx") < F.col("start")).drop("y")
+    filled = materialize(sr.fill_linear(before, keys), "tuning-filled")
+    train = (sr.cumulative_current(filled, keys).where(F.col("idx") >= F.col("start") - sr.TRAINING_HOURS)
+             .select(*keys, "idx", "ds", "y"))
+    test = (known.where((F.col("idx") >= F.col("start")) & (F.col("idx") < F.col("start") + sr.BLOCK_HOURS))
+            .select(*keys, "idx", "ds", F.col("y").alias("actual")))
+    return grouped.best_flexibility(grouped.flexibility_errors(train, test, keys))
+
+
 def fleet_forecast_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine of the nightly run: ``success`` or ``fit_failed``; machines too short are not fit."""
     p = fleet_plan(spark, folder)

@@ -222,6 +222,14 @@ SELECT c.code, max(c.ds) AS last_hour, arg_max(c.y, c.idx) AS y,
 FROM cum c LEFT JOIN capacity k ON k.code = c.code GROUP BY c.code
 """
 
+SERVICE_CYCLE_HISTORY_SQL = HISTORY_SERIES_CTES + """
+SELECT c.code, min(c.ds) AS cycle_start, max(c.ds) AS cycle_end, CAST(count(*) AS INTEGER) AS hours,
+       last(c.y ORDER BY c.idx) AS load, any_value(k.threshold) AS threshold,
+       min(c.ds) FILTER (WHERE c.y >= k.threshold) AS reached_at,
+       c.seg = max(c.seg) OVER (PARTITION BY c.code) AS is_last
+FROM cum c LEFT JOIN capacity k ON k.code = c.code GROUP BY c.code, c.seg
+"""
+
 FORECAST_ACCURACY_BACKTEST_SQL = HISTORY_SERIES_CTES + """
 SELECT f.code, f.time_stamp, f.pred_amp_sum, c.y AS actual_y, abs(f.pred_amp_sum - c.y) AS abs_error
 FROM load_forecast f JOIN cum c ON c.code = f.code AND c.ds = f.time_stamp

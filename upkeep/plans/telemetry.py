@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from upkeep.operators import hourly as hr, samples as sm, signals as sg, tags as tg
+from upkeep.session import materialize
 from upkeep.sinks import tables as sk
 from upkeep.sources import tables as tb
 
@@ -138,6 +139,12 @@ def hourly_summary_merge(spark: SparkSession, folder: str, clock=None) -> DataFr
                      clock if clock is not None else sk.run_clock())
 
 
+def stored_hours_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hours that are missing, outdated or no longer supported by the raw samples."""
+    fresh = materialize(equipment_hourly_summary(spark, folder), "audited-hours")
+    return hr.stored_hours_audit(tb.read_hourly(spark, folder), fresh)
+
+
 def summary_status(spark: SparkSession, folder: str) -> DataFrame:
     """One status per catalogued code for the fleet summary run."""
     g = signal_grid(spark, folder)

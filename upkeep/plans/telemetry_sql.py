@@ -286,3 +286,34 @@ SELECT t.code, CASE WHEN k.code IS NULL THEN 'missing_tag' WHEN len(e.empty_role
 FROM (SELECT DISTINCT code FROM tag_master) t
 LEFT JOIN complete k ON k.code = t.code LEFT JOIN empty e ON e.code = t.code
 """
+
+# One row per measure of every judged hour, compared one by one and gathered again per hour.
+STORED_HOURS_AUDIT_SQL = DENSE_GRID_CTES + """
+, fresh AS (
+    SELECT * FROM untrimmed
+    QUALIFY time_stamp > min(time_stamp) OVER (PARTITION BY code) AND time_stamp < max(time_stamp) OVER (PARTITION BY code)
+), judged AS (
+    SELECT h.* FROM hourly_summary h
+    WHERE h.time_stamp >= (SELECT min(f.time_stamp) FROM fresh f WHERE f.code = h.code)
+      AND h.time_stamp <= (SELECT max(f.time_stamp) FROM fresh f WHERE f.code = h.code)
+), old AS (
+    UNPIVOT (SELECT code, time_stamp, CAST(COLUMNS(['amp_max', 'amp_min', 'amp_avg', 'pamp_max', 'pamp_min', 'pamp_avg', 'amp_sum', 'non_process']) AS DOUBLE) FROM judged)
+    ON COLUMNS(* EXCLUDE (code, time_stamp)) INTO NAME measure VALUE v
+), new AS (
+    UNPIVOT (SELECT code, time_stamp, CAST(COLUMNS(['amp_max', 'amp_min', 'amp_avg', 'pamp_max', 'pamp_min', 'pamp_avg', 'amp_sum', 'non_process']) AS DOUBLE) FROM fresh)
+    ON COLUMNS(* EXCLUDE (code, time_stamp)) INTO NAME measure VALUE v
+), differing AS (
+    SELECT code, time_stamp, list(measure ORDER BY measure) AS changed_measures
+    FROM (SELECT * FROM old WHERE NOT isnan(v)) o FULL JOIN (SELECT * FROM new WHERE NOT isnan(v)) n USING (code, time_stamp, measure)
+    WHERE o.v IS NULL OR n.v IS NULL OR abs(o.v - n.v) > 1e-6 * greatest(abs(o.v), abs(n.v))
+    GROUP BY code, time_stamp
+)
+SELECT f.code, f.time_stamp, 'missing' AS issue, CAST([] AS VARCHAR[]) AS changed_measures, CAST(NULL AS TIMESTAMP) AS txn_time
+FROM fresh f ANTI JOIN judged j USING (code, time_stamp)
+UNION ALL
+SELECT j.code, j.time_stamp, 'unsupported', CAST([] AS VARCHAR[]), j.txn_time
+FROM judged j ANTI JOIN fresh f USING (code, time_stamp)
+UNION ALL
+SELECT code, time_stamp, 'changed', d.changed_measures, j.txn_time
+FROM judged j JOIN differing d USING (code, time_stamp) SEMI JOIN fresh f USING (code, time_stamp)
+"""
