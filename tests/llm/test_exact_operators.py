@@ -9,7 +9,7 @@ import pytest
 from upkeep.llm.decontamination import contamination
 from upkeep.llm.ngram_join import near_duplicates, shingles
 from upkeep.llm.packing import pack_documents
-from upkeep.llm.quality_rules import BASE, PROSE, ablation, ledger, measured, passes
+from upkeep.llm.quality_rules import BASE, PROSE, Policy, ablation, ledger, measured, passes
 from upkeep.llm.sharding import balanced_shards, differencing
 from pyspark.sql import functions as F
 
@@ -40,6 +40,16 @@ def test_measurements_match_a_plain_count(spark):
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
         assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert row.dup_line_chars == sum(len("".join(re.findall(r"[^\x20\x09-\x0D]", x))) for i, x in enumerate(lines) if x in lines[:i])
+
+
+def test_prose_keeps_a_long_text_with_one_short_repeated_line(spark):
+    clean = "\n".join(["Read more here", prose(1, 90), "Read more here"])
+    copied = "\n".join([prose(2, 40), prose(2, 40), prose(3, 30)])
+    docs = spark.createDataFrame([(1, clean), (2, copied)], "doc_id long, text string")
+    rows = ledger(measured(docs)).cache()
+    for policy in (PROSE, Policy("lines", 1, ("repeated_line_text",))):
+        assert [r.doc_id for r in rows.where(passes(policy)).collect()] == [1]
 
 
 def test_policies_and_ablation_only_compare_bits(spark):

@@ -23,6 +23,7 @@ RULES = {
     "long_words": "word_chars > 12 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_line_text": "10 * dup_line_chars > 3 * word_chars",
 }
 
 
@@ -40,13 +41,14 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_few_words", "repeated_phrases"))
-PROSE = Policy("prose", 1, tuple(RULES))
+#: Repeated lines count by their text: among few lines, a short one that comes twice says little about a document.
+PROSE = Policy("prose", 2, tuple(r for r in RULES if r != "repeated_lines"))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measurements: n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words (all long).
+    """Add the measurements: n_words, word_chars, n_symbols, n_lines, n_dup_lines, dup_line_chars and n_repeat_words (all long).
 
-    Words are runs of anything but ASCII white space.  A null text has none, and every measurement of it is 0.  Windows are compared by 64-bit
+    Words are runs of anything but ASCII white space.  dup_line_chars are the characters of words in lines that repeat an earlier one.  A null text has none, and every measurement of it is 0.  Windows are compared by 64-bit
     hashes.  The work grows with the length of a text times its logarithm.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -59,6 +61,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_symbols", F.length(F.regexp_replace(content, SYMBOLS, "")).cast("long"))
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
+        .withColumn("dup_line_chars", F.when(
+            F.col("n_dup_lines") > 0, F.col("word_chars") - F.length(F.regexp_replace(F.array_join(F.array_distinct("_lines"), ""), SPACE, ""))
+        ).otherwise(0).cast("long"))
         # the windows in order of their hashes, so that equal ones are neighbours
         .withColumn("_windows", F.sort_array(F.transform(
             F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
