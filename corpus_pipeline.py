@@ -39,7 +39,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents that are left into sequences."""
+    """Pack the documents that are left into sequences.  No near duplicates are among them."""
     return jobs.packed(docs)
 
 

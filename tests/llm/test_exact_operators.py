@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from upkeep.llm.decontamination import contamination
+from upkeep.llm.jobs import packed_sequences
 from upkeep.llm.ngram_join import near_duplicates, shingles
 from upkeep.llm.packing import pack_documents
 from upkeep.llm.quality_rules import BASE, PROSE, Policy, ablation, ledger, measured, passes
@@ -125,3 +126,12 @@ def test_packing_keeps_every_token_and_separates_conflicts(spark, source):
         for place in (2, 3):
             kinds = [facts[p.doc_id][place] for p in held if facts[p.doc_id][place] is not None]
             assert len(kinds) == len(set(kinds))
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    texts = [prose(1, 150), edited(prose(1, 150), 1, 1), edited(prose(1, 150), 2, 1), prose(2, 150), None, " ", " "]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r.doc_id: r.bin for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(bins) == len(texts) and len({bins[i] for i in range(3)}) == 3
+    assert bins[3] in {bins[i] for i in range(3)} and bins[5] != bins[6]

@@ -120,14 +120,20 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of SEQUENCE_WORDS words.  Exact copies of a text never share a sequence."""
+def packed(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Pack documents into sequences of SEQUENCE_WORDS words.
+
+    Exact copies of a text never share a sequence, nor do documents with one component_id in ``groups`` (doc_id, component_id).
+    """
     rows = docs.select(
         "doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).alias("tokens"), "source", F.xxhash64("text").alias("cluster")
     )
+    if groups is not None:
+        rows = rows.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "cluster"))
     return pack_documents(rows, SEQUENCE_WORDS, 1 + docs.count() // GROUP_ROWS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed(table(spark, folder, "documents"))
+    """All documents packed into training sequences, with near duplicates in different ones."""
+    docs = table(spark, folder, "documents")
+    return packed(docs, near_duplicates(docs).where("n_shingles > 0").select("doc_id", "component_id"))
