@@ -81,6 +81,13 @@ def test_shared_spans_match_a_plain_search(spark):
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names)), texts[row.doc_id]
 
 
+def test_greek_capitals_match_whatever_punctuation_follows(spark):
+    words = ["ΟΔΟΣ", "ΛΟΓΟΣ", "ΤΟΠΟΣ", "ΝΟΜΟΣ", "ΧΡΟΝΟΣ"] * 2
+    docs = spark.createDataFrame([(1, ".".join(words))], "doc_id long, text string")
+    row = contamination(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (10, 10, ["7"])
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     texts = ODD + [prose(n, 60 + 9 * n) for n in range(12)] + [edited(prose(n % 3, 60 + 9 * (n % 3)), n, n % 5) for n in range(30)] + [prose(0, 60), "One", "one"]
     texts += [edited(prose(99, 150), n, 2 + n % 6) for n in range(40)]  # a cluster on both sides of the threshold

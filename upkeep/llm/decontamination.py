@@ -23,10 +23,10 @@ def words(text: Column | str, exact: bool = True) -> Column:
     """ASCII digits and letters and all other characters beyond ASCII make words; A to Z are lower-cased.
 
     Without ``exact`` letters beyond ASCII are lower-cased too.  That is faster, has the same word borders, and makes equal
-    whatever is equal with ``exact``.
+    whatever is equal with ``exact``: a capital sigma becomes σ or ς by what follows it, so both count as σ.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER) if exact else F.lower(text), BREAKS), "")
+    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER) if exact else F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), BREAKS), "")
 
 
 def grams(row_words: str, gram: int) -> Column:
