@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from upkeep.llm.common import checkpointed
+from upkeep.llm.jobs import packed
 from upkeep.llm.language_id import fit_languages, language
 from upkeep.llm.quality_classifier import fit_quality, quality_score
 from upkeep.llm.token_store import pack, read_tokens, unpack, write_tokens
@@ -65,6 +66,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
         start += len(expected)
 
 
+def test_texts_without_spaces_are_packed_by_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [text(1, 4000).replace(" ", ""), "长文本没有空格" * 400, text(2), "", None]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    pieces = packed(docs).collect()
+    assert max(p.bin_tokens for p in pieces) <= 2048
+    for i, plain in enumerate(texts):
+        assert sum(p.tokens for p in pieces if p.doc_id == i) == len(tokenizer.encode(plain or "", add_special_tokens=False).ids) + 1
+
+
 def test_segments_are_maximal():
     assert maximal_segments([(0, 4.0), (2, 4.0), (50, 3.0)], -1.0) == [(0, 3, 7.0), (50, 51, 3.0)]
     assert maximal_segments([], -1.0) == []

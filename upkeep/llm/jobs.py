@@ -15,13 +15,13 @@ from upkeep.llm.packing import GROUP_ROWS, pack_documents
 from upkeep.llm.quality_classifier import fit_quality, quality_score
 from upkeep.llm.quality_rules import BASE, PROSE, ledger, measured, passes
 from upkeep.llm.sharding import balanced_shards
-from upkeep.llm.token_store import read_tokens, write_tokens
+from upkeep.llm.token_store import read_tokens, token_count, write_tokens
 from upkeep.llm.toxicity import fit_toxicity, toxic_passages
 from upkeep.llm.warc import page_id, read_archives, with_revisits, write_archives
 from upkeep.session import fresh_folder, workers_can_import
 
-#: Words in a packed training sequence.
-SEQUENCE_WORDS = 2048
+#: Tokens in a packed training sequence.
+SEQUENCE_TOKENS = 2048
 #: Scores from here up count as label 1.
 LIKELY = 0.3
 
@@ -78,12 +78,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into ordered token files, and list the documents that the files hold."""
     docs = table(spark, folder, "documents").select(F.col("doc_id").alias("key"), "text")
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    written = checkpointed(write_tokens(docs, fresh_folder(spark, "tokens"), tokenizer, 2, files))
+    written = checkpointed(write_tokens(docs, fresh_folder(spark, "tokens"), tokenizer_file(), 2, files))
     return read_tokens(spark, written, ids=False).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 
@@ -121,16 +124,16 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Pack documents into sequences of SEQUENCE_WORDS words.
+    """Pack documents into sequences of SEQUENCE_TOKENS tokens, counted as ``document_tokens`` stores them.
 
     Exact copies of a text never share a sequence, nor do documents with one component_id in ``groups`` (doc_id, component_id).
     """
     rows = docs.select(
-        "doc_id", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).alias("tokens"), "source", F.xxhash64("text").alias("cluster")
+        "doc_id", token_count("text", tokenizer_file()).alias("tokens"), "source", F.xxhash64("text").alias("cluster")
     )
     if groups is not None:
         rows = rows.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("component_id", "cluster"))
-    return pack_documents(rows, SEQUENCE_WORDS, 1 + docs.count() // GROUP_ROWS)
+    return pack_documents(rows, SEQUENCE_TOKENS, 1 + docs.count() // GROUP_ROWS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.common import chunks
@@ -105,6 +105,19 @@ def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     return encode
 
 
+def token_count(text: Column | str, tokenizer: str) -> Column:
+    """How many ids ``write_tokens`` stores for a text, its end included."""
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encode, found = word_encoder(tokenizer), []
+        for part in chunks(iter([texts.to_frame("text")]), "text"):
+            found += [len(ids) + 1 for ids in encode([t if isinstance(t, str) else "" for t in part.text])]
+        return pd.Series(found, dtype="int64")
+
+    return count(text)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, files: int) -> DataFrame:
     """Encode (key long, text string) and write ``files`` files in ascending order of key below ``folder``.
 
