@@ -14,9 +14,11 @@ from upkeep.llm.ngram_join import near_duplicates
 from upkeep.llm.packing import GROUP_ROWS, pack_documents
 from upkeep.llm.quality_classifier import fit_quality, quality_score
 from upkeep.llm.quality_rules import BASE, PROSE, ledger, measured, passes
+from upkeep.llm.ranked_search import ranked_search
 from upkeep.llm.sharding import balanced_shards
 from upkeep.llm.token_store import read_tokens, token_count, write_tokens
 from upkeep.llm.toxicity import fit_toxicity, toxic_passages
+from upkeep.llm.vector_search import nearest_vectors
 from upkeep.llm.warc import page_id, read_archives, with_revisits, write_archives
 from upkeep.session import fresh_folder, workers_can_import
 
@@ -140,3 +142,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, with near duplicates in different ones."""
     docs = table(spark, folder, "documents")
     return packed(docs, near_duplicates(docs).where("n_shingles > 0").select("doc_id", "component_id"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings found for every fiftieth one."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(rows.where("vec_id % 50 = 0"), rows).withColumnRenamed("id", "vec_id")
