@@ -22,10 +22,10 @@ from upkeep.llm.common import checkpointed
 
 #: Letter groups, one for each level of the trie.  All other letters form a last group.
 LETTERS = ["e", "n", "t", "i", "a", "r", "h", "o", "u", "s", "c", "l", "d", "g", "b", "mzfwyqxvpkj"]
-#: Words in one piece of a subtree.
+#: Words in one piece of a subtree, and in one trie.
 PIECE_WORDS = 20_000
 #: Different words that a task counts before it hands them on.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 200_000
 
 _LEVEL = {letter: level for level, group in enumerate(LETTERS) for letter in group}
 _LATIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 0xC0 or 97 <= b <= 122 else 32 for b in range(256))
@@ -121,7 +121,9 @@ def near_words(words: DataFrame, shortest: int) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[str, str]] = []
-        near_pairs(trie(rows.word[rows.indexed].tolist(), shortest), trie(rows.word[~rows.indexed].tolist(), shortest), found)
+        index, asking = trie(rows.word[rows.indexed].tolist(), shortest), sorted(rows.word[~rows.indexed])
+        for start in range(0, len(asking), PIECE_WORDS):
+            near_pairs(index, trie(asking[start:start + PIECE_WORDS], shortest), found)
         return pd.DataFrame(found, columns=["word", "other"], dtype=object)
 
     pairs = indexed.unionByName(asking).groupBy("subtree", "piece").applyInPandas(search, "word string, other string")
