@@ -41,7 +41,7 @@ def test_an_emptied_hour_is_withdrawn(spark, small, tmp_path):
     state = fresh_folder(spark, "refresh-test")
     sh.refresh_step(spark, folder, state, {"analog": top})
     sh.refresh_step(spark, folder, state)
-    assert sh.hourly_log(spark, state).where("withdrawn").count() > 0
+    assert spark.read.parquet(f"{state}/hourly_log").where("withdrawn").count() > 0
     assert same_rows(sh.maintained_hourly(spark, folder, state), telemetry.hourly_summary_merge(spark, folder))
 
 

@@ -18,23 +18,25 @@ def _weighted_mean(value, seconds):
 
 
 def hourly_measures(grid: SignalGrid) -> DataFrame:
-    """All eight measures per ``(code, hour)`` with at least one grid second, before any filtering.
+    """All eight measures per ``(code, time_stamp)`` with at least one grid second, before any filtering."""
+    measured = measures_of(grid.aligned)
+    return measured.withColumn("time_stamp", tc.from_seconds(F.col("h"))).select("code", "time_stamp", *MEASURES)
+
+
+def measures_of(aligned: DataFrame) -> DataFrame:
+    """All eight measures per ``(code, h)`` of aligned pieces.
 
     Means are weighted by the seconds each held value lasts, so they equal the
-    mean over the one-second grid.  The grid pieces are already partitioned by
-    ``(code, hour)``, so this aggregate needs no further shuffle.
+    mean over the one-second grid.
     """
-    al = grid.aligned
     d = F.col("seconds")
     amp = F.col("amp")
     pamp = F.when(is_open(F.col("valve")), amp).otherwise(F.lit(0.0))
-    out = al.groupBy("code", "h").agg(
+    return aligned.groupBy("code", "h").agg(
         F.max(amp).alias("amp_max"), F.min(amp).alias("amp_min"), _weighted_mean(amp, d).alias("amp_avg"),
         F.max(pamp).alias("pamp_max"), F.min(pamp).alias("pamp_min"), _weighted_mean(pamp, d).alias("pamp_avg"),
         F.max("amp_total").alias("amp_sum"),
         F.sum(F.when(is_open(F.col("valve")), F.lit(0)).otherwise(d)).cast("long").alias("non_process"))
-    return out.withColumn("time_stamp", tc.from_seconds(F.col("h"))).drop("h") \
-              .select("code", "time_stamp", *MEASURES)
 
 
 def hourly_current_stats(measures: DataFrame) -> DataFrame:
@@ -68,11 +70,15 @@ def complete_hours(grid: SignalGrid, measures: DataFrame | None = None) -> DataF
     return m.join(ok, "code", "left_semi").dropna(subset=MEASURES)
 
 
+def with_idle_hours(complete: DataFrame) -> DataFrame:
+    """The idle-hour override: an hour whose current statistics are all zero counts as fully idle."""
+    return complete.withColumn("non_process", F.when(_idle(), F.lit(IDLE_SECONDS).cast("long"))
+                               .otherwise(F.col("non_process")))
+
+
 def untrimmed_hourly_summary(grid: SignalGrid, measures: DataFrame | None = None) -> DataFrame:
-    """Complete hours after the idle-hour override: an all-zero current hour counts as fully idle."""
-    c = complete_hours(grid, measures)
-    return c.withColumn("non_process", F.when(_idle(), F.lit(IDLE_SECONDS).cast("long"))
-                        .otherwise(F.col("non_process")))
+    """Complete hours after the idle-hour override."""
+    return with_idle_hours(complete_hours(grid, measures))
 
 
 def idle_hour_override(grid: SignalGrid, measures: DataFrame | None = None) -> DataFrame:
@@ -82,15 +88,15 @@ def idle_hour_override(grid: SignalGrid, measures: DataFrame | None = None) -> D
             .select("code", "time_stamp", F.col("non_process").alias("non_process_before")))
 
 
-def trim_edge_hours(hourly: DataFrame) -> DataFrame:
+def trim_edge_hours(hourly: DataFrame, hour: str = "time_stamp") -> DataFrame:
     """Drop each code's earliest and latest hour: they may still be filling.
 
     Uses a per-code min/max aggregate joined back, not a window over the code,
     so a code with a large share of rows stays spread over many tasks.
     """
-    edges = hourly.groupBy("code").agg(F.min("time_stamp").alias("_lo"), F.max("time_stamp").alias("_hi"))
+    edges = hourly.groupBy("code").agg(F.min(hour).alias("_lo"), F.max(hour).alias("_hi"))
     return (hourly.join(edges, "code")
-            .where((F.col("time_stamp") > F.col("_lo")) & (F.col("time_stamp") < F.col("_hi")))
+            .where((F.col(hour) > F.col("_lo")) & (F.col(hour) < F.col("_hi")))
             .drop("_lo", "_hi"))
 
 
