@@ -126,7 +126,8 @@ def near_words(words: DataFrame, shortest: int) -> DataFrame:
             near_pairs(index, trie(asking[start:start + PIECE_WORDS], shortest), found)
         return pd.DataFrame(found, columns=["word", "other"], dtype=object)
 
-    pairs = indexed.unionByName(asking).groupBy("subtree", "piece").applyInPandas(search, "word string, other string")
+    pieces = indexed.unionByName(asking).repartition("subtree", "piece")  # or all pieces of a subtree would share a task
+    pairs = pieces.groupBy("subtree", "piece").applyInPandas(search, "word string, other string")
     return pairs.select(F.explode(F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))).alias("pair")).select("pair.*")
 
 
