@@ -142,3 +142,22 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     bins = {r.doc_id: r.bin for r in packed_sequences(spark, str(tmp_path)).collect()}
     assert len(bins) == len(texts) and len({bins[i] for i in range(3)}) == 3
     assert bins[3] in {bins[i] for i in range(3)} and bins[5] != bins[6]
+
+
+def test_packing_does_not_depend_on_the_order_of_rows(spark):
+    draw = random.Random(5)
+    rows = [(i, draw.randint(0, 300), f"s{draw.randint(0, 9)}", draw.randint(0, 50)) for i in range(400)]
+    packs = []
+    for _ in range(2):
+        draw.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id long, tokens long, source string, cluster long")
+        packs.append(sorted(map(tuple, pack_documents(docs, 512, 3).collect())))
+    assert packs[0] == packs[1]
+
+
+def test_shards_replace_columns_of_their_names(spark):
+    rows = spark.createDataFrame([(i, 10, "old", "old") for i in range(40)], "id long, size long, shard string, slot string")
+    found = balanced_shards(rows, "size", F.col("id"), 4, "id")
+    assert found.columns.count("shard") == found.columns.count("slot") == 1
+    assert {r.shard for r in found.collect()} == set(range(4))
+    assert balanced_shards(rows.limit(0), "size", F.col("id"), 4).count() == 0

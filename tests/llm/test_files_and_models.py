@@ -3,17 +3,19 @@
 import hashlib
 import os
 import random
+import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from upkeep.llm.common import checkpointed
+from upkeep.llm.common import checkpointed, labelled_sample
 from upkeep.llm.jobs import packed
 from upkeep.llm.language_id import fit_languages, language
 from upkeep.llm.quality_classifier import fit_quality, quality_score
-from upkeep.llm.token_store import pack, read_tokens, unpack, write_tokens
+from upkeep.llm.token_store import WordEncoder, pack, read_tokens, unpack, write_tokens
 from upkeep.llm.toxicity import fit_toxicity, maximal_segments, toxic_passages
-from upkeep.llm.warc import page_id, read_archives, with_revisits, write_archives
+from upkeep.llm.warc import MAGIC, page_id, read_archives, with_revisits, write_archives
 
 LETTERS = {"xx": "abcdefghijkl", "yy": "mnopqrstuvwé"}
 
@@ -108,3 +110,39 @@ def test_languages_of_unseen_texts(spark):
     for row in spark.createDataFrame(new, "lang string, text string").select("lang", language(model, "text").alias("x")).collect():
         assert row.x.lang == row.lang and 0 <= row.x.score <= 1
     assert fit_languages(spark.createDataFrame([], "text string, label string")).predict(["abc"])[0] == ["und"]
+
+
+def test_records_of_a_stored_archive_are_part_of_their_payload(spark, tmp_path):
+    inner = checkpointed(write_archives(with_revisits(spark.createDataFrame(
+        [(i, "u", os.urandom(3_000)) for i in range(6)], "record_id long, target_uri string, payload binary")).coalesce(1), str(tmp_path / "inner")))
+    stored = open(inner.first().file, "rb").read()  # incompressible, so its records lie in the outer archive as they are
+    pages = [(i, "u", stored if i == 5 else text(i, 3_000).encode()) for i in range(12)]
+    outer = checkpointed(write_archives(with_revisits(spark.createDataFrame(pages, "record_id long, target_uri string, payload binary")).coalesce(1), str(tmp_path / "outer")))
+    members = [m.start() for m in re.finditer(re.escape(MAGIC), open(outer.first().file, "rb").read())]
+    assert len(members) > len(pages) + 1  # a range can start at an inner record
+    for split in members[6:]:
+        found = read_archives(spark, outer, split_bytes=split).collect()
+        assert sorted((int(r.record_id.split(":")[-1][:-1]), bytes(r.payload)) for r in found) == [(i, p) for i, _, p in pages]
+
+
+def test_encoding_many_different_words_leaves_no_memory_behind():
+    import pyarrow as pa
+
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder([text(0)])
+    before = tracemalloc.start() or tracemalloc.get_traced_memory()[0]
+    arrow = pa.total_allocated_bytes()
+    for i in range(3):
+        encoder([text(100 * i + k, 2_000) for k in range(20)])
+    after = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert after - before < 1_000_000 and pa.total_allocated_bytes() - arrow < 1_000_000
+
+
+def test_samples_hold_the_smallest_hashes_of_each_label(spark):
+    rows = spark.range(5_000).selectExpr("id", "if(id % 10 = 0, null, id % 3) as label", "1 as other")
+    found = {(r.id, r.label) for r in labelled_sample(rows.union(rows.limit(50)), "id", "label", 100).collect()}
+    hashed = rows.dropna().select("id", "label", F.xxhash64("id").alias("h")).collect()
+    expected = {(r.id, r.label) for k in range(3) for r in sorted((r for r in hashed if r.label == k), key=lambda r: r.h)[:100]}
+    assert found == expected
+    assert labelled_sample(rows.limit(0), "id", "label", 100).count() == 0

@@ -27,12 +27,18 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_class: int = SAMP
     The sample is the same on every run.  A table with fewer labelled rows is used whole.
     Rows whose key or label is null are no examples.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    hashed = rows.select(key, label).dropna().dropDuplicates([key]).withColumn("_hash", F.xxhash64(key))
+    # Most rows of a large label lie in ranges of the hash beyond the sample, and are never sorted.
+    span = F.shiftright("_hash", 52)
+    counts = hashed.groupBy(label, span.alias("_range")).count()
+    before = F.sum("count").over(Window.partitionBy(label).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    wanted = counts.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < per_class).select(label, "_range")
+    order = Window.partitionBy(label).orderBy("_hash", key)
     return (
-        rows.select(key, label).dropna().dropDuplicates([key])
+        hashed.withColumn("_range", span).join(F.broadcast(wanted), [label, "_range"], "left_semi")  # 4096 rows a label at most
         .withColumn("_place", F.row_number().over(order))
         .where(F.col("_place") <= per_class)
-        .drop("_place")
+        .select(key, label)
     )
 
 

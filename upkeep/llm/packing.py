@@ -51,7 +51,8 @@ def pack_documents(docs: DataFrame, capacity: int, groups: int) -> DataFrame:
     """Pack rows (doc_id long, tokens long, source string, cluster long) into sequences of ``capacity`` tokens.
 
     A document longer than a sequence is cut into full sequences and a rest, so no token is lost.  One without tokens takes a place
-    in a sequence of its group with length 0.  A null source or cluster conflicts with nothing.  Returns SCHEMA: for every piece its
+    in a sequence of its group with length 0.  A null source or cluster conflicts with nothing.  Pieces of equal length are
+    placed by doc_id, compared as text.  Returns SCHEMA: for every piece its
     sequence and place, the token of the document it starts with, its length, and the tokens of the whole sequence.
     """
 
@@ -59,6 +60,7 @@ def pack_documents(docs: DataFrame, capacity: int, groups: int) -> DataFrame:
         bits: dict[tuple[str, object], int] = {}
         bit = lambda kind, value: 0 if pd.isna(value) else 1 << bits.setdefault((kind, value), len(bits))
         rows, pieces = [], []
+        frame = frame.sort_values(list(frame.columns))  # the same sequences whatever order the rows come in
         for doc, tokens, source, cluster in zip(frame.doc_id, frame.tokens, frame.source, frame.cluster):
             own = bit("source", source), bit("cluster", cluster)
             for start in range(0, max(tokens, 1), capacity):

@@ -48,7 +48,7 @@ PROSE = Policy("prose", 2, tuple(r for r in RULES if r != "repeated_lines"))
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measurements: n_words, word_chars, n_symbols, n_lines, n_dup_lines, dup_line_chars and n_repeat_words (all long).
 
-    Words are runs of anything but ASCII white space.  dup_line_chars are the characters of words in lines that repeat an earlier one.  A null text has none, and every measurement of it is 0.  Windows are compared by 64-bit
+    Words are runs of anything but ASCII white space.  dup_line_chars are the characters of words in lines that repeat an earlier one.  A null text has none, and every measurement of it is 0.  Columns that have these names already are replaced.  Windows are compared by 64-bit
     hashes.  The work grows with the length of a text times its logarithm.
     """
     content = F.coalesce(F.col(text), F.lit(""))

@@ -56,13 +56,14 @@ def balanced_shards(rows: DataFrame, size: str, group: Column, shards: int = 8,
 
     ``size`` is a column of byte sizes (null counts as 0).  Rows with an equal ``group`` share a shard, and so
     do rows whose group is null.  ``order`` is a column that orders the slots within blocks of a shard; ties may be
-    placed either way.  An empty table gives an empty result.
+    placed either way.  An empty table gives an empty result.  Columns named shard or slot are replaced.
     """
     units = rows.withColumn("_unit", F.pmod(F.xxhash64(group), F.lit(UNITS)).cast("int"))
     sums = units.groupBy("_unit").agg(F.sum(F.coalesce(size, F.lit(0))).cast("long").alias("bytes"), F.count("*").alias("rows")).orderBy("_unit").collect()
     shard_of = differencing([r.bytes for r in sums], shards)
     deal = rows.sparkSession.createDataFrame([(r._unit, s) for r, s in zip(sums, shard_of)], "_unit int, shard int")
-    dealt = units.join(F.broadcast(deal), "_unit").drop("_unit")  # at most UNITS rows
+    replaced = [c for c in ("shard", "slot") if c != order]
+    dealt = units.drop(*replaced).join(F.broadcast(deal), "_unit").drop("_unit")  # at most UNITS rows
     blocks = 1 + sum(r.rows for r in sums) // ROWS_PER_BLOCK
     return numbered(dealt, "shard", blocks, order)
 

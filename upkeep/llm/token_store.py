@@ -13,11 +13,15 @@ Index: int64 block offset, documents and ids for each block.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +33,10 @@ NAME = b"TOKIDS01"
 #: (ids in a word, bits of each), by selector.  The last is the escape.
 LAYOUTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 BLOCK_IDS = 1 << 20
-#: An encoder starts its memory of pieces anew beyond this number, to bound a task's memory.
-KNOWN_PIECES = 1_500_000
+#: Texts, and their characters, that are split into pieces at a time.
+TEXTS, CHARS = 4096, 16_000_000
+#: Words that are encoded in one go.
+JOINED_WORDS = 20_000
 NULL_KEY = np.iinfo(np.int64).min
 
 
@@ -80,29 +86,90 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """An encoder for a tokenizer file whose tokens never span white space.
+def _is_word(piece: str) -> bool:
+    """Whether a piece is letters alone, also after tokenizers have put it in lower case and composed it."""
+    return piece.isalpha() and (piece.isascii() or normalize("NFC", piece.lower()).isalpha())
+
 
-    Such a tokenizer gives a text the ids of its space-separated pieces, one after the other, so each
-    different piece is encoded once.  A Python worker keeps its encoder, so that its next tasks
-    know the pieces too.  Special tokens are not added.
+class WordEncoder:
+    """Encodes texts with a tokenizer file whose tokens span neither white space nor the end of a word of letters.
+
+    Such a tokenizer gives a text the ids of its words and of what lies between them, one after the other, so each different word of
+    the texts is encoded once.  Nothing is remembered between calls, so the texts of a call bound the memory.  Special tokens
+    are not added.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_file(path), {}
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each part, one after the other, and how many each has.  Many words encoded as one text take far less time than one by one."""
+        word = np.fromiter(map(_is_word, parts), bool, len(parts))
+        sizes, ids = np.zeros(len(parts), np.int64), []
+        places = np.flatnonzero(word)
+        odd = [np.flatnonzero(~word)]
+        for start in range(0, len(places), JOINED_WORDS):
+            own = places[start:start + JOINED_WORDS]
+            joined = self.tokenizer.encode(" ".join([parts[i] for i in own.tolist()]), add_special_tokens=False)
+            counts = np.bincount(joined.word_ids)
+            if len(counts) == len(own):
+                sizes[own] = counts
+                ids.append((own, np.array(joined.ids, "<u4")))
+            else:  # some word is more than one to the tokenizer
+                odd.append(own)
+        rest = np.concatenate(odd)
+        encoded = self.tokenizer.encode_batch_fast([parts[i] for i in rest.tolist()], add_special_tokens=False)
+        sizes[rest] = [len(e.ids) for e in encoded]
+        ids.append((rest, np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")))
+        ends, whole = np.cumsum(sizes), np.zeros(int(sizes.sum()), "<u4")
+        for own, found in ids:
+            whole[_spread(ends[own] - sizes[own], sizes[own])] = found
+        return whole, sizes
+
+    def _coded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(first part of each text, part numbers, ids of the parts, their sizes)."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        slots: dict[str, int] = {"": 0}
+        halves = []  # a word and the full stops or commas that follow it, or a piece and nothing
+        for piece in pieces.dictionary.to_pylist():
+            word = piece.rstrip(".,")
+            if word == piece or not _is_word(word):
+                halves += slots.setdefault(piece, len(slots)), 0
+            else:
+                halves += slots.setdefault(word, len(slots)), slots.setdefault(piece[len(word):], len(slots))
+        numbers = np.array(halves, np.int64).reshape(-1, 2)[pieces.indices.to_numpy()].ravel()
+        return 2 * split.offsets.to_numpy(), numbers, *self._parts(list(slots))
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if not texts:
+            return []
+        first, numbers, ids, sizes = self._coded(texts)
+        own = sizes[numbers]
+        whole = ids[_spread((np.cumsum(sizes) - sizes)[numbers], own)]
+        cuts = np.concatenate([[0], np.cumsum(own)])[first].tolist()
+        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def counts(self, texts: list[str]) -> np.ndarray:
+        """How many ids each text has."""
+        if not texts:
+            return np.zeros(0, np.int64)
+        first, numbers, _, sizes = self._coded(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[numbers])])[first])
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1`` ... of each run."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*pieces) - known.keys())
-        for piece, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        found = known.__getitem__
-        return [np.frombuffer(b"".join(map(found, ps)), "<u4") for ps in pieces]
 
-    return encode
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:
@@ -110,9 +177,9 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode, found = word_encoder(tokenizer), []
-        for part in chunks(iter([texts.to_frame("text")]), "text"):
-            found += [len(ids) + 1 for ids in encode([t if isinstance(t, str) else "" for t in part.text])]
+        encoder, found = word_encoder(tokenizer), []
+        for part in chunks(iter([texts.to_frame("text")]), "text", TEXTS, CHARS):
+            found += (encoder.counts([t if isinstance(t, str) else "" for t in part.text]) + 1).tolist()
         return pd.Series(found, dtype="int64")
 
     return count(text)
@@ -145,7 +212,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file
                 keys.clear(), lengths.clear(), ids.clear()
                 held = 0
 
-            for frame in chunks(frames, "text"):
+            for frame in chunks(frames, "text", TEXTS, CHARS):
                 encoded = encode([t if isinstance(t, str) else "" for t in frame.text])
                 for key, own in zip(frame.key, encoded):
                     keys.append(int(key) if isinstance(key, str) else NULL_KEY)

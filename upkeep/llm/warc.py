@@ -165,6 +165,24 @@ def _next_member(window: _Window) -> bytes | None:
             raise EOFError(f"the archive ends inside the record before byte {window.start}")
 
 
+def _false_chain(stream, start: int, end: int) -> int | None:
+    """Where to search on if the record at ``start`` belongs to an archive stored inside a record; else null.
+
+    Records follow one another up to the end of a range.  Those of a stored archive end where the record that holds them goes on.
+    """
+    window = _Window(stream, start)
+    while window.start < end:
+        at = window.start
+        try:
+            if _next_member(window) is None:
+                return None
+        except zlib.error:
+            return at + 1
+        except EOFError:
+            return None  # a cut-off archive, which reading reports
+    return None
+
+
 def _fields(head: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     return {k.strip().lower(): v.strip() for k, _, v in pairs if k}
@@ -188,7 +206,8 @@ def _parsed(file: str, offset: int, text: bytes, payloads: bool) -> tuple | None
 def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bool = True) -> DataFrame:
     """Read the response and revisit records of archives given as (file string, bytes long).
 
-    Each file is cut into ranges of ``split_bytes``, which tasks read side by side.  The digest and the
+    Each file is cut into ranges of ``split_bytes``, which tasks read side by side.  Records of an archive that is itself the payload of a
+    record are not returned, as long as it is shorter than a range.  The digest and the
     length are those of the payload that was read; a revisit carries those of the payload it repeats.
     Without ``payloads`` the payload column is null and is never sent to Spark.  Columns: RECORD_SCHEMA.
     """
@@ -201,6 +220,11 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = S
                 with store.open_input_file(path) as stream:
                     window, rows, held = _Window(stream, int(start)), [], 0
                     found = _find_record(window, end)
+                    while found and start and (onward := _false_chain(stream, window.start, end)):
+                        window = _Window(stream, onward)
+                        found = _find_record(window, end)
+                    if found and start:
+                        window = _Window(stream, window.start)
                     while found and window.start < end:
                         offset = window.start
                         text = _next_member(window)
