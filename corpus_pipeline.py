@@ -6,6 +6,7 @@ Every stage works on all documents that the one before it kept.  All but the las
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from upkeep.llm import jobs
 from upkeep.llm.common import bounded_broadcast
@@ -23,7 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def rule_abiding_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that fail none of the prose policy's rules."""
-    return ledger(measured(docs)).where(passes(PROSE)).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")  # documents may have columns with the names of measurements
+    return ledger(measured(whole)).where(passes(PROSE)).select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
