@@ -19,7 +19,7 @@ def counts(spark, folder, state):
 def test_stop_after_each_write(spark, small, monkeypatch):
     files = spark.read.parquet(os.path.join(small, "request_batches.parquet")).orderBy("batch_id").limit(12)
     undisturbed = fresh_folder(spark, "undisturbed")
-    rs.process_files(spark, small, undisturbed, files, 1)
+    rs.process_files(spark, small, undisturbed, files)
     expected = counts(spark, small, undisturbed)
     assert expected["status"]
 
@@ -27,17 +27,17 @@ def test_stop_after_each_write(spark, small, monkeypatch):
 
     def stops(rows, path):
         if len(seen) == stop:
-            raise RuntimeError("stopped for the test")
+            raise KeyboardInterrupt("stopped for the test")
         seen.append(path)
         return write(rows, path)
 
     monkeypatch.setattr(rs.sk, "append_rows", stops)
     for stop in (1, 3, 4):
         seen.clear()
-        with pytest.raises(RuntimeError, match="stopped for the test"):
-            rs.process_files(spark, small, state, files, 1)
+        with pytest.raises(KeyboardInterrupt, match="stopped for the test"):
+            rs.process_files(spark, small, state, files)
     stop = -1
-    rs.process_files(spark, small, state, files, 1)
+    rs.process_files(spark, small, state, files)
     assert counts(spark, small, state) == expected
 
 

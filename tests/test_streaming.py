@@ -79,10 +79,10 @@ def test_request_stream_equals_batch_statuses(spark, small):
 def test_request_files_processed_once(spark, small):
     state = fresh_folder(spark, "intake-test")
     files = spark.read.parquet(os.path.join(small, "request_batches.parquet"))
-    rs.process_files(spark, small, state, files, 1)
+    rs.process_files(spark, small, state, files)
     first = spark.read.parquet(f"{state}/status").count()
     orders = spark.read.parquet(f"{state}/work_orders").count()
-    rs.process_files(spark, small, state, files, 2)
+    rs.process_files(spark, small, state, files)
     assert spark.read.parquet(f"{state}/status").count() == first
     assert spark.read.parquet(f"{state}/work_orders").count() == orders
 

@@ -87,14 +87,18 @@ def forecast(training: DataFrame, future: DataFrame, keys: Sequence[str], kind:
 
 
 def fit_trend_seasonal(training: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fitted parameters per series: scales, changepoints, trend and seasonal coefficients."""
+    """Fitted parameters per series: scales, changepoints, trend and seasonal coefficients.
+
+    The model's time starts at ``origin_ds``, the first hour with a value.
+    """
     keys = list(keys)
     fields = _key_fields(training, keys)
     names = [f.name for f in fields]
     arr = T.ArrayType(T.DoubleType())
     schema = T.StructType(fields + [
         T.StructField("n", T.IntegerType()), T.StructField("y_scale", T.DoubleType()),
-        T.StructField("first_ds", T.TimestampNTZType()), T.StructField("span_hours", T.DoubleType()),
+        T.StructField("first_ds", T.TimestampNTZType()), T.StructField("origin_ds", T.TimestampNTZType()),
+        T.StructField("last_ds", T.TimestampNTZType()), T.StructField("span_hours", T.DoubleType()),
         T.StructField("intercept", T.DoubleType()), T.StructField("slope", T.DoubleType()),
         T.StructField("changepoint_hours", arr), T.StructField("deltas", arr),
         T.StructField("betas", arr), T.StructField("sigma", T.DoubleType()),
@@ -103,14 +107,15 @@ def fit_trend_seasonal(training: DataFrame, keys: Sequence[str]) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         head = {k: pdf[k].iloc[0] for k in names}
         pdf = pdf.sort_values("idx")
-        row = dict(head)
+        known = pdf["ds"][pdf["y"].notna()]
+        row = dict(head, first_ds=pdf["ds"].iloc[0], last_ds=pdf["ds"].iloc[-1], origin_ds=known.iloc[0] if len(known) else pd.NaT)
         try:
             m = trend_seasonal.fit_frame(pdf)
-            row.update(n=m["n"], y_scale=m["scale"], first_ds=pdf["ds"].iloc[0], span_hours=m["span"],
+            row.update(n=m["n"], y_scale=m["scale"], span_hours=m["span"],
                        intercept=m["intercept"], slope=m["slope"], changepoint_hours=m["changepoints"],
                        deltas=m["deltas"], betas=m["betas"], sigma=m["sigma"], status=OK)
         except Exception:
-            row.update(n=int(pdf["y"].notna().sum()), y_scale=None, first_ds=pdf["ds"].iloc[0], span_hours=None,
+            row.update(n=int(pdf["y"].notna().sum()), y_scale=None, span_hours=None,
                        intercept=None, slope=None, changepoint_hours=None, deltas=None, betas=None,
                        sigma=None, status=FIT_FAILED)
         return pd.DataFrame([row])[[f.name for f in schema.fields]]

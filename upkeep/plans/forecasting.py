@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from upkeep.models import grouped, holt, linear
+from upkeep.models.components import components
 from upkeep.operators import orders as od, series as sr
 from upkeep.plans import orders as po
 from upkeep.plans.series import CODE_KEYS, REQUEST_KEYS, SeriesPlan, fleet_plan, request_plan, whole_history
-from upkeep.session import materialize
+from upkeep.session import fresh_folder, materialize
 from upkeep.sinks import tables as sk
 from upkeep.sources import tables as tb
 
@@ -42,6 +43,13 @@ def fit_trend_seasonal(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.fit_trend_seasonal(request_plan(spark, folder).training, REQUEST_KEYS)
 
 
+def forecast_components(spark: SparkSession, folder: str, horizon_hours: int = sr.HORIZON_HOURS) -> DataFrame:
+    """The hourly outlook of each accepted request as trend, daily and weekly parts, computed from a table of stored models."""
+    models = sk.write_new_table(fit_trend_seasonal(spark, folder), fresh_folder(spark, "models"))
+    rows = components(spark.read.parquet(models), horizon_hours)
+    return rows.select(*REQUEST_KEYS, "code", "h", "ds", "trend", "daily", "weekly", "predicted")
+
+
 def request_forecasts(plan: SeriesPlan, kind: str = TREND_SEASONAL) -> DataFrame:
     """Per accepted request, midnight predictions with a status (``success`` or ``fit_failed``)."""
     return grouped.forecast_with_status(plan.training, plan.midnights, plan.keys, kind)
@@ -172,8 +180,11 @@ def forecast_tuning(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_forecast_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine of the nightly run: ``success`` or ``fit_failed``; machines too short are not fit."""
     p = fleet_plan(spark, folder)
-    res = grouped.forecast_with_status(p.training, p.midnights, CODE_KEYS)
-    return res.groupBy("code").agg(F.max(F.col("status") == grouped.FIT_FAILED).alias("failed")).select(
+    return _fit_status(grouped.forecast_with_status(p.training, p.midnights, CODE_KEYS))
+
+
+def _fit_status(fits: DataFrame) -> DataFrame:
+    return fits.groupBy("code").agg(F.max(F.col("status") == grouped.FIT_FAILED).alias("failed")).select(
         "code", F.when(F.col("failed"), grouped.FIT_FAILED).otherwise(grouped.OK).alias("result"))
 
 
@@ -183,13 +194,15 @@ def run_fleet_nightly(spark: SparkSession, folder: str, out_root: str, clock=Non
     Each output goes to a new folder under ``out_root``; the stored tables are only read.
     """
     clock = clock if clock is not None else sk.run_clock()
-    preds = materialize(fleet_nightly_forecast(spark, folder), "fleet-predictions")
+    plan = fleet_plan(spark, folder)
+    fits = materialize(grouped.forecast_with_status(plan.training, plan.midnights, CODE_KEYS), "fleet-fits")
+    preds = fits.where(F.col("status") == grouped.OK).drop("status")
     paths = {name: tb.table_path(out_root, name) for name in ("load_forecast", "work_order_log", "fit_status")}
     sk.write_new_table(sk.upsert(tb.read_forecast(spark, folder), preds, ["code", "time_stamp"], clock),
                        paths["load_forecast"])
     orders = po.schedule_from(spark, folder, preds)
     sk.write_new_table(sk.append(tb.read_work_orders(spark, folder), orders, clock), paths["work_order_log"])
-    sk.write_new_table(fleet_forecast_status(spark, folder), paths["fit_status"])
+    sk.write_new_table(_fit_status(fits), paths["fit_status"])
     return paths
 
 
