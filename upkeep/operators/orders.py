@@ -72,3 +72,18 @@ def latest_work_orders(log: DataFrame) -> DataFrame:
     per = log.groupBy("code").agg(F.max(key).alias("k"), F.count(F.lit(1)).alias("orders"))
     return per.select("code", F.col("k.pred_date").alias("pred_date"), F.col("k.work_type").alias("work_type"),
                       F.col("k.remark").alias("remark"), F.col("k.txn_time").alias("txn_time"), "orders")
+
+
+def inspection_plan_changes(standing: DataFrame, due: DataFrame, forecast: DataFrame) -> DataFrame:
+    """How each machine's newly computed order (``due``) differs from its standing one; both hold one order per ``code``.
+
+    ``change`` is ``new``, ``moved`` or ``unchanged``; a standing order without a new one is ``not_due`` if ``forecast`` has rows
+    for the machine, else ``no_forecast``.
+    """
+    known = forecast.select("code").distinct().withColumn("forecast", F.lit(True))
+    both = (standing.select("code", F.col("pred_date").alias("old_date")).join(due.select("code", F.col("pred_date").alias("new_date")), "code", "full")
+            .join(known, "code", "left"))
+    change = (F.when(F.col("old_date").isNull(), "new")
+              .when(F.col("new_date").isNull(), F.when(F.col("forecast"), "not_due").otherwise("no_forecast"))
+              .when(F.col("old_date") == F.col("new_date"), "unchanged").otherwise("moved"))
+    return both.select("code", "old_date", "new_date", F.datediff("new_date", "old_date").alias("days_moved"), change.alias("change"))

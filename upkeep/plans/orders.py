@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from upkeep import schemas
 from upkeep.operators import orders as od, workdays as wd
+from upkeep.session import fresh_folder, materialize
 from upkeep.sinks import tables as sk
 from upkeep.sources import tables as tb
 
@@ -54,3 +56,22 @@ def append_work_orders(orders: DataFrame, log_path: str, clock=None) -> str:
     """Append orders, stamped with the run's clock, to a work-order log folder."""
     stamped = orders.withColumn("txn_time", clock if clock is not None else sk.run_clock())
     return sk.append_rows(stamped.select("code", "pred_date", "work_type", "remark", "txn_time"), log_path)
+
+
+def update_inspection_plan(spark: SparkSession, folder: str, additions: str, clock=None) -> DataFrame:
+    """Compare the standing inspections with those that the stored forecasts call for, and append new and moved ones to ``additions``.
+
+    The work-order log is the stored table and what earlier runs appended to ``additions``.  A rerun finds those orders
+    unchanged and appends nothing.
+    """
+    log = tb.read_work_orders(spark, folder).unionByName(sk.read_or_empty(spark, additions, schemas.WORK_ORDER_LOG))
+    due = materialize(work_order_schedule(spark, folder), "orders-due")
+    changes = materialize(od.inspection_plan_changes(od.latest_work_orders(log), due, tb.read_forecast(spark, folder)), "plan-changes")
+    changed = changes.where(F.col("change").isin("new", "moved")).select("code")
+    append_work_orders(due.join(changed, "code", "left_semi"), additions, clock)
+    return changes
+
+
+def inspection_plan_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inspections are new, moved, unchanged or no longer called for."""
+    return update_inspection_plan(spark, folder, fresh_folder(spark, "work-orders"))
