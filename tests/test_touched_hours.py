@@ -16,19 +16,6 @@ def rows(frame):
     return sorted(map(str, frame.drop("txn_time").collect()))
 
 
-@pytest.fixture(scope="module")
-def plant(spark, small, tmp_path_factory):
-    """The stored tables of the two machines with the most summarised hours."""
-    hours = telemetry.equipment_hourly_summary(spark, small)
-    codes = [r.code for r in hours.groupBy("code").count().orderBy(F.desc("count"), "code").limit(2).collect()]
-    folder = str(tmp_path_factory.mktemp("plant"))
-    for name in ("tag_master", "hourly_summary"):
-        spark.read.parquet(f"{small}/{name}.parquet").where(F.col("code").isin(codes)).write.parquet(f"{folder}/{name}.parquet")
-    for name in ("analog_samples", "digital_samples"):
-        spark.read.parquet(f"{small}/{name}.parquet").where(F.split("tag_id", "-")[1].isin(codes)).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
 @pytest.mark.parametrize("stop", range(5))
 def test_samples_that_arrive_after_a_stop_correct_its_hours(spark, plant, monkeypatch, stop):
     top = {s: spark.read.parquet(f"{plant}/{s}_samples.parquet").agg(F.max("seq")).first()[0] for s in ("analog", "digital")}

@@ -18,6 +18,7 @@ from upkeep.session import workers_can_import
 
 OK, FIT_FAILED = "success", "fit_failed"
 FLEXIBILITIES = (0.001, 0.01, 0.05, 0.1, 0.5)
+TASKS_PER_CORE = 4
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
@@ -25,6 +26,16 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[n] for n in names]
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` grouped by series over a fixed number of tasks, since a fit takes long for the few rows it has.
+
+    Adaptive execution judges partitions by their bytes and would merge many series into one task.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def _stack(training: DataFrame, future: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Training rows and the hours to predict of each series in one frame, on one ``idx`` axis.
 
@@ -76,7 +87,7 @@ def forecast_with_status(training: DataFrame, future: DataFrame, keys: Sequence[
         T.StructField("status", T.StringType())])
     stacked = _stack(training, future, keys)
     workers_can_import(training.sparkSession)
-    return stacked.groupBy(*keys).applyInPandas(_forecaster(kind, names), schema)
+    return _dealt(stacked, keys).groupBy(*keys).applyInPandas(_forecaster(kind, names), schema)
 
 
 def forecast(training: DataFrame, future: DataFrame, keys: Sequence[str], kind: str = "trend_seasonal") -> DataFrame:
@@ -122,8 +133,8 @@ def fit_trend_seasonal(training: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     carry = [] if "code" in keys else ["code"]
     workers_can_import(training.sparkSession)
-    return (training.select(*keys, *carry, "idx", "ds", "y")
-            .groupBy(*keys).applyInPandas(run, schema))
+    rows = training.select(*keys, *carry, "idx", "ds", "y")
+    return _dealt(rows, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def flexibility_errors(training: DataFrame, test: DataFrame, keys: Sequence[str],
@@ -155,7 +166,7 @@ def flexibility_errors(training: DataFrame, test: DataFrame, keys: Sequence[str]
     workers_can_import(training.sparkSession)
     rows = training.select(*keys, "idx", "ds", "y", F.lit(False).alias("is_test")).unionByName(
         test.select(*keys, "idx", "ds", F.col("actual").alias("y"), F.lit(True).alias("is_test")))
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return _dealt(rows, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def best_flexibility(errors: DataFrame) -> DataFrame:

@@ -71,18 +71,19 @@ def fit(hours: np.ndarray, y: np.ndarray, epoch_days: np.ndarray, flexibility: f
     prior[n_trend:] = 1.0 / SEASONALITY_SCALE ** 2
     gram, moment = X.T @ X, X.T @ ys
     w = np.linalg.lstsq(X, ys, rcond=None)[0]
+    fitted = X @ w
     for _ in range(MOST_STEPS):
-        sigma2 = max(float(np.mean((ys - X @ w) ** 2)), 1e-12)
+        sigma2 = max(float(np.mean((ys - fitted) ** 2)), 1e-12)
         pen = prior.copy()
         pen[2:n_trend] = 1.0 / (flexibility * (np.abs(w[2:n_trend]) + 1e-8))
-        w_new = np.linalg.solve(gram + sigma2 * np.diag(pen), moment)
-        moved = float(np.max(np.abs(X @ (w_new - w))))
-        w = w_new
+        w = np.linalg.solve(gram + sigma2 * np.diag(pen), moment)
+        before, fitted = fitted, X @ w
+        moved = float(np.max(np.abs(fitted - before)))
         if moved < SETTLED:
             break
     else:
         raise ValueError(f"the fit has not settled after {MOST_STEPS} steps; fitted values still move by {moved:.1e}")
-    resid = ys - X @ w
+    resid = ys - fitted
     return {
         "scale": scale, "hour0": float(hours[0]), "span": span,
         "changepoints": (cps * span).tolist(),

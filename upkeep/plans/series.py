@@ -18,14 +18,15 @@ class SeriesPlan:
     """The chain from stored hours to training windows and future hours, for one kind of series.
 
     ``anchored`` holds one row per series with its ``keys``, ``code`` and
-    ``anchor``.  The grid, the filled series and the cumulative series are
+    ``anchor``.  With ``up_to_anchor``, hours after the anchor are left out.  The grid, the filled series and the cumulative series are
     written once to the checkpoint folder when first used.
     """
 
     def __init__(self, hourly: DataFrame, anchored: DataFrame, keys: list[str],
                  lookback_days: int = sr.LOOKBACK_DAYS, training_hours: int = sr.TRAINING_HOURS,
-                 horizon_hours: int = sr.HORIZON_HOURS):
+                 horizon_hours: int = sr.HORIZON_HOURS, up_to_anchor: bool = False):
         self.keys = keys
+        self.up_to_anchor = up_to_anchor
         self.carry = [c for c in ("code", "anchor") if c not in keys]
         self.hourly = hourly
         self.anchored = anchored
@@ -35,7 +36,8 @@ class SeriesPlan:
 
     @cached_property
     def lookback(self) -> DataFrame:
-        return sr.lookback_history(self.hourly, self.anchored, self.lookback_days)
+        rows = sr.lookback_history(self.hourly, self.anchored, self.lookback_days)
+        return rows.where(F.col("time_stamp") <= F.col("anchor")) if self.up_to_anchor else rows
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -12,6 +12,8 @@ that is stopped anywhere leaves nothing behind, and the next one starts from the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from upkeep import schemas
@@ -62,8 +64,11 @@ def samples_of(run: Attempt, hours: DataFrame) -> DataFrame:
 
 
 def absorb(run: Attempt, tags: DataFrame, stored: DataFrame, analog: DataFrame, digital: DataFrame, marks: dict[str, int],
-           clock: Column | None = None) -> None:
-    """Add new samples to the state, compute the hours that they change, and finish with ``marks``."""
+           clock: Column | None = None, follow: Callable[[Attempt], None] | None = None) -> None:
+    """Add new samples to the state, compute the hours that they change, and finish with ``marks``.
+
+    ``follow`` may add what depends on the changed hours; it counts together with them.
+    """
     run.append(ch.role_samples(tags, analog, digital), "samples", SAMPLES, "day")
     touched = run.own("samples", SAMPLES).select(*ch.SIGNAL_HOUR).distinct()
     run.append(ch.hour_ends(samples_of(run, touched)), "ends", ENDS)
@@ -84,6 +89,8 @@ def absorb(run: Attempt, tags: DataFrame, stored: DataFrame, analog: DataFrame,
     current = current_hourly(stored, run.rows("hourly_log", CHANGES, own=False)).join(codes, "code", "left_semi")
     changes = hourly_changes(ch.finished_hours(hours.select("code", "h", *MEASURES), spans), current)
     run.append(changes.withColumn("txn_time", clock if clock is not None else sk.run_clock()), "hourly_log", CHANGES)
+    if follow:
+        follow(run)
     run.finish(marks)
 
 
@@ -128,8 +135,8 @@ def _sample_stream(spark: SparkSession, folder: str, name: str, schema: T.Struct
 
 
 def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int = 1,
-                        available_now: bool = True):
-    """Keep the hourly table current from the sample tables read as streams.
+                        available_now: bool = True, follow: Callable[[Attempt], None] | None = None):
+    """Keep the hourly table current from the sample tables read as streams, and with ``follow`` what depends on it.
 
     Each micro-batch is absorbed like an incremental run.  One that is replayed after a failure is skipped if its attempt had
     finished, so nothing is lost or counted twice.
@@ -147,7 +154,7 @@ def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_
             return
         rows = [batch.where(F.col("source") == source).select("tag_id", "time_stamp", F.col(value).alias("tag_val"), "seq")
                 for source, value in (("analog", "num_val"), ("digital", "str_val"))]
-        absorb(run, tb.read_tags(session, folder), tb.read_hourly(session, folder), *rows, {"batch": batch_id})
+        absorb(run, tb.read_tags(session, folder), tb.read_hourly(session, folder), *rows, {"batch": batch_id}, follow=follow)
 
     writer = analog.unionByName(digital).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
