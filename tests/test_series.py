@@ -34,8 +34,8 @@ def test_cumulative_current(spark, values, expected):
     assert cumulative(spark, values) == expected
 
 
-def test_long_series_crosses_buckets(spark):
-    # Crosses several weekly buckets, with a shutdown straddling a bucket edge and a long gap.
+def test_long_series(spark):
+    # Several weeks with a shutdown and a long gap.
     vals = [1.0] * 160 + [0.0] * 10 + [2.0] * 200 + ["_"] * 300 + [4.0] * 20
     got = cumulative(spark, vals)
     filled = vals[:370] + [2.0 + (4.0 - 2.0) * (k + 1) / 301 for k in range(300)] + [4.0] * 20

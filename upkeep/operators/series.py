@@ -1,29 +1,24 @@
 """Hourly process-current series: look-back, gapless grid, gap filling, shutdowns and cumulative current.
 
 Every function takes ``keys``, the columns naming one series: ``["batch_id", "pos"]``
-for a forecast request, ``["code"]`` for a machine's whole history.  Ordered
-scans run per ``(series, week of hours)`` and carry state across weeks through
-a small per-week table (see :mod:`upkeep.functions.buckets`).
+for a forecast request, ``["code"]`` for a machine's whole history.  A series has
+one row an hour, at most 8,784 a year, so ordered scans are plain windows over it.
+All of them share the one shuffle by ``keys``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from upkeep.functions import timecols as tc
-from upkeep.functions.buckets import bucketed_runs
 
 LOOKBACK_DAYS = 280          # 40 weeks
 TRAINING_HOURS = 1440        # 60 days of hours
 HORIZON_HOURS = 1440
 SHUTDOWN_MIN_HOURS = 3
-BLOCK_HOURS = 168            # one week per scan bucket
-
-
-def _blk(idx: Column) -> Column:
-    return F.floor(idx / F.lit(BLOCK_HOURS)).cast("long")
+WEEK_HOURS = 168
 
 
 def lookback_history(hourly: DataFrame, requests: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -67,35 +62,26 @@ def gap_grid(rows: DataFrame, keys: Sequence[str], value: str = "pamp_avg", carr
             .select(*keys, *carry, "ds", "idx", value, "present"))
 
 
+def _until(keys: Sequence[str], *order: Column) -> WindowSpec:
+    """Each row of a series together with all rows before it in the given order."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def fill_linear(grid: DataFrame, keys: Sequence[str], value: str = "pamp_avg", out: str = "value") -> DataFrame:
     """Fill nulls linearly in ``idx`` between known neighbours; hold the last value; leave leading nulls."""
-    keys = list(keys)
-    df = grid.withColumn("_blk", _blk(F.col("idx")))
     known = F.when(F.col(value).isNotNull(), F.struct(F.col("idx").alias("i"), F.col(value).alias("v")))
-    df = df.withColumn("_known", known)
-    up = Window.partitionBy(*keys, "_blk").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*keys, "_blk").orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    df = (df.withColumn("_pin", F.last("_known", ignorenulls=True).over(up))
-          .withColumn("_nin", F.last("_known", ignorenulls=True).over(down)))
-    known_idx = F.when(F.col(value).isNotNull(), F.col("idx"))
-    per = df.groupBy(*keys, "_blk").agg(
-        F.max(known_idx).alias("_li"), F.max_by(F.col(value), known_idx).alias("_lv"),
-        F.min(known_idx).alias("_fi"), F.min_by(F.col(value), known_idx).alias("_fv"))
-    per = (per.withColumn("_lk", F.when(F.col("_li").isNotNull(), F.struct(F.col("_li").alias("i"), F.col("_lv").alias("v"))))
-           .withColumn("_fk", F.when(F.col("_fi").isNotNull(), F.struct(F.col("_fi").alias("i"), F.col("_fv").alias("v")))))
-    bw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    bwd = Window.partitionBy(*keys).orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per = (per.withColumn("_pb", F.last("_lk", ignorenulls=True).over(bw))
-           .withColumn("_nb", F.last("_fk", ignorenulls=True).over(bwd))
-           .select(*keys, "_blk", "_pb", "_nb"))
-    df = (df.join(per, keys + ["_blk"], "left")
-          .withColumn("_p", F.coalesce("_pin", "_pb")).withColumn("_n", F.coalesce("_nin", "_nb")))
+    df = (grid.withColumn("_p", F.last(known, ignorenulls=True).over(_until(keys, F.col("idx"))))
+          .withColumn("_n", F.last(known, ignorenulls=True).over(_until(keys, F.col("idx").desc()))))
     p_i, p_v, n_i, n_v = F.col("_p.i"), F.col("_p.v"), F.col("_n.i"), F.col("_n.v")
     filled = (F.when(F.col(value).isNotNull(), F.col(value))
               .when(F.col("_p").isNull(), F.lit(None).cast("double"))
               .when(F.col("_n").isNull(), p_v)
               .otherwise(p_v + (n_v - p_v) * (F.col("idx") - p_i) / (n_i - p_i)))
-    return df.withColumn(out, filled).drop("_blk", "_known", "_pin", "_nin", "_pb", "_nb", "_p", "_n")
+    return df.withColumn(out, filled).drop("_p", "_n")
+
+
+def _is_zero(value: str) -> Column:
+    return F.coalesce(F.col(value) == 0, F.lit(False))
 
 
 def zero_runs(filled: DataFrame, keys: Sequence[str], value: str = "value",
@@ -105,14 +91,12 @@ def zero_runs(filled: DataFrame, keys: Sequence[str], value: str = "value",
     Output: ``keys, run_start, run_end, first_idx, last_idx, hours`` plus any
     ``extra`` aggregates over the run's rows.
     """
-    keys = list(keys)
-    df = (filled.withColumn("_zero", F.coalesce(F.col(value) == 0, F.lit(False)))
-          .withColumn("_blk", _blk(F.col("idx"))))
-    runs = bucketed_runs(df, keys, "_blk", "idx", ["_zero"], out="_run")
+    # all zero hours of a run have as many other hours before them
+    others = F.sum((~_is_zero(value)).cast("int")).over(_until(keys, F.col("idx")))
     aggs = [F.min("ds").alias("run_start"), F.max("ds").alias("run_end"), F.min("idx").alias("first_idx"),
             F.max("idx").alias("last_idx"), F.count(F.lit(1)).cast("int").alias("hours")]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
-    return (runs.where(F.col("_zero")).groupBy(*keys, "_run").agg(*aggs)
+    return (filled.withColumn("_run", others).where(_is_zero(value)).groupBy(*keys, "_run").agg(*aggs)
             .where(F.col("hours") >= min_len).drop("_run"))
 
 
@@ -125,30 +109,13 @@ def cumulative_current(filled: DataFrame, keys: Sequence[str], value: str = "val
     more.  Adds ``y`` and ``is_reset``.  The sum holds through a shutdown and
     leading nulls give null.
     """
-    keys = list(keys)
-    resets = (zero_runs(filled, keys, value, min_len)
-              .select(*keys, F.col("last_idx").alias("idx"), F.lit(True).alias("is_reset")))
-    df = (filled.join(resets, keys + ["idx"], "left")
-          .withColumn("is_reset", F.coalesce(F.col("is_reset"), F.lit(False)))
-          .withColumn("_blk", _blk(F.col("idx"))))
-    w = Window.partitionBy(*keys, "_blk").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_seg", F.sum(F.col("is_reset").cast("int")).over(w))
-    ws = Window.partitionBy(*keys, "_blk", "_seg").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_rs", F.sum(F.col(value)).over(ws))
-    seg_sums = (df.groupBy(*keys, "_blk", "_seg").agg(F.sum(F.col(value)).alias("_ss"))
-                .groupBy(*keys, "_blk").agg(F.max(F.struct("_seg", "_ss")).alias("_t")))
-    bw = Window.partitionBy(*keys).orderBy("_blk")
-    per = (seg_sums.withColumn("_has", (F.col("_t._seg") > 0).cast("int"))
-           .withColumn("_tail", F.coalesce(F.col("_t._ss"), F.lit(0.0)))
-           .withColumn("_grp", F.sum("_has").over(bw.rowsBetween(Window.unboundedPreceding, 0))))
-    per = per.withColumn("_S", F.sum("_tail").over(
-        Window.partitionBy(*keys, "_grp").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)))
-    per = per.withColumn("_carry", F.lag("_S").over(bw)).select(*keys, "_blk", "_carry")
-    y = F.when(F.col(value).isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("_rs"), F.lit(0.0))
-        + F.when(F.col("_seg") == 0, F.coalesce(F.col("_carry"), F.lit(0.0))).otherwise(F.lit(0.0)))
-    return (df.join(per, keys + ["_blk"], "left").withColumn("y", y)
-            .drop("_blk", "_seg", "_rs", "_carry"))
+    series = Window.partitionBy(*keys).orderBy("idx")
+    zeros = F.sum(F.col("_zero").cast("int")).over(series.rowsBetween(1 - min_len, 0))
+    df = filled.withColumn("_zero", _is_zero(value))
+    df = df.withColumn("is_reset", (zeros == min_len) & ~F.lead("_zero", 1, False).over(series))
+    df = df.withColumn("_seg", F.sum(F.col("is_reset").cast("int")).over(_until(keys, F.col("idx"))))
+    y = F.when(F.col(value).isNotNull(), F.sum(value).over(_until([*keys, "_seg"], F.col("idx"))))
+    return df.withColumn("y", y).drop("_zero", "_seg")
 
 
 def operating_cycles(cum: DataFrame, thresholds: DataFrame) -> DataFrame:

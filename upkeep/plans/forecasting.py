@@ -162,17 +162,17 @@ def forecast_tuning(spark: SparkSession, folder: str) -> DataFrame:
     filling gaps or in finding shutdowns.  Machines with too little history for all three are left out.
     """
     history = whole_history(tb.read_hourly(spark, folder))
-    needed = sr.TRAINING_HOURS + TEST_WEEKS * sr.BLOCK_HOURS
+    needed = sr.TRAINING_HOURS + TEST_WEEKS * sr.WEEK_HOURS
     sizes = history.groupBy("code").agg((F.max("idx") + 1).alias("size")).where(F.col("size") >= needed)
     weeks = (sizes.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(TEST_WEEKS))))
-             .select("code", "week", (F.col("size") - F.col("week") * sr.BLOCK_HOURS).alias("start")))
+             .select("code", "week", (F.col("size") - F.col("week") * sr.WEEK_HOURS).alias("start")))
     keys = ["code", "week"]
     known = history.select("code", "ds", "idx", "pamp_avg", "y").join(weeks, "code")
     before = known.where(F.col("idx") < F.col("start")).drop("y")
     filled = materialize(sr.fill_linear(before, keys), "tuning-filled")
     train = (sr.cumulative_current(filled, keys).where(F.col("idx") >= F.col("start") - sr.TRAINING_HOURS)
              .select(*keys, "idx", "ds", "y"))
-    test = (known.where((F.col("idx") >= F.col("start")) & (F.col("idx") < F.col("start") + sr.BLOCK_HOURS))
+    test = (known.where((F.col("idx") >= F.col("start")) & (F.col("idx") < F.col("start") + sr.WEEK_HOURS))
             .select(*keys, "idx", "ds", F.col("y").alias("actual")))
     return grouped.best_flexibility(grouped.flexibility_errors(train, test, keys))
 

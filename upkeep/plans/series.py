@@ -18,8 +18,8 @@ class SeriesPlan:
     """The chain from stored hours to training windows and future hours, for one kind of series.
 
     ``anchored`` holds one row per series with its ``keys``, ``code`` and
-    ``anchor``.  With ``up_to_anchor``, hours after the anchor are left out.  The grid, the filled series and the cumulative series are
-    written once to the checkpoint folder when first used.
+    ``anchor``.  With ``up_to_anchor``, hours after the anchor are left out.
+    The cumulative series is written once to the checkpoint folder when first used.
     """
 
     def __init__(self, hourly: DataFrame, anchored: DataFrame, keys: list[str],
@@ -41,11 +41,11 @@ class SeriesPlan:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return materialize(sr.gap_grid(self.lookback, self.keys, carry=self.carry), "series-grid")
+        return sr.gap_grid(self.lookback, self.keys, carry=self.carry)
 
     @cached_property
     def filled(self) -> DataFrame:
-        return materialize(sr.fill_linear(self.grid, self.keys), "series-filled")
+        return sr.fill_linear(self.grid, self.keys)
 
     @cached_property
     def cumulative(self) -> DataFrame:
@@ -96,8 +96,7 @@ def fleet_plan(spark: SparkSession, folder: str) -> SeriesPlan:
 def whole_history(hourly: DataFrame) -> DataFrame:
     """Every machine's whole stored history on a gapless grid, filled, with cumulative current."""
     rows = hourly.select("code", "time_stamp", "pamp_avg")
-    grid = materialize(sr.gap_grid(rows, CODE_KEYS), "history-grid")
-    filled = materialize(sr.fill_linear(grid, CODE_KEYS), "history-filled")
+    filled = sr.fill_linear(sr.gap_grid(rows, CODE_KEYS), CODE_KEYS)
     return materialize(sr.cumulative_current(filled, CODE_KEYS), "history-cumulative")
 
 
@@ -177,8 +176,7 @@ def hourly_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def shutdown_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Every shutdown in each machine's whole stored history, with the hours that were filled in."""
     rows = tb.read_hourly(spark, folder).select("code", "time_stamp", "pamp_avg")
-    grid = materialize(sr.gap_grid(rows, CODE_KEYS), "history-grid")
-    filled = materialize(sr.fill_linear(grid, CODE_KEYS), "history-filled")
+    filled = sr.fill_linear(sr.gap_grid(rows, CODE_KEYS), CODE_KEYS)
     filled_flag = (~F.col("present") | F.col("pamp_avg").isNull()).cast("int")
     runs = sr.zero_runs(filled, CODE_KEYS, extra={"filled_hours": F.sum(filled_flag).cast("int")})
     return runs.select("code", "run_start", "run_end", "hours", "filled_hours")
