@@ -67,6 +67,23 @@ def test_ets_weights_beat_a_dense_grid():
     assert error(model["alpha"], model["beta"]) <= error(*grid).min()
 
 
+@pytest.mark.parametrize("gamma", [None, 0.3])
+def test_ets_matches_the_plain_recursion(gamma):
+    y = np.random.default_rng(4).normal(size=200).cumsum()
+    alpha, beta, season = 0.4, 0.2, np.zeros(ets.SEASON)
+    level, trend, squares = y[0], y[1] - y[0], 0.0
+    for t in range(1, len(y)):
+        s = season[t % ets.SEASON]
+        squares += (y[t] - level - trend - s) ** 2
+        new = alpha * (y[t] - s) + (1 - alpha) * (level + trend)
+        trend, level = beta * (new - level) + (1 - beta) * trend, new
+        if gamma is not None:
+            season[t % ets.SEASON] = gamma * (y[t] - new) + (1 - gamma) * s
+    got = ets._run(y, np.array([alpha]), np.array([beta]), None if gamma is None else np.array([gamma]))
+    assert np.allclose([got[0][0], got[1][0], got[3][0]], [level, trend, squares], rtol=1e-10)
+    assert gamma is None or np.allclose(got[2][:, 0], season, rtol=1e-10)
+
+
 def test_seasonal_ets_continues_line_and_season():
     h = np.arange(1440, dtype=float)
     model = ets.fit(3.0 * h + 7.0, seasonal=True)
