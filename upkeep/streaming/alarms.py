@@ -44,7 +44,7 @@ def alarm_board(before: DataFrame, changed: DataFrame) -> DataFrame:
             .select("code", "status", "cycle.*"))
 
 
-def start_alarm_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int = 1, available_now: bool = True):
+def start_alarm_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the hourly table and the latest cycles current from the sample tables read as streams."""
     def follow(run: Attempt) -> None:
         keep_cycles(run, tb.read_hourly(run.spark, folder), tb.read_capacity(run.spark, folder))

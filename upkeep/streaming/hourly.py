@@ -21,7 +21,7 @@ from upkeep.operators import carried_hours as ch, hourly as hr
 from upkeep.session import fresh_folder
 from upkeep.sinks import tables as sk
 from upkeep.sources import tables as tb
-from upkeep.streaming.state import Attempt
+from upkeep.streaming.state import Attempt, batch_limit
 
 KEYS = ["code", "time_stamp"]
 MEASURES = hr.MEASURES
@@ -129,12 +129,12 @@ def incremental_hourly_refresh(spark: SparkSession, folder: str, steps: int = 3)
     return maintained_hourly(spark, folder, state_dir)
 
 
-def _sample_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+def _sample_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    return (spark.readStream.schema(schema).options(**batch_limit(files_per_trigger))
             .parquet(tb.table_path(folder, name, "*.parquet")))
 
 
-def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int = 1,
+def start_hourly_stream(spark: SparkSession, folder: str, state_dir: str, files_per_trigger: int | None = None,
                         available_now: bool = True, follow: Callable[[Attempt], None] | None = None):
     """Keep the hourly table current from the sample tables read as streams, and with ``follow`` what depends on it.
 
