@@ -61,3 +61,9 @@ def test_a_late_sample_reads_only_its_own_day_and_changes_only_its_own_hours(spa
     assert hours <= 2
     assert [re.findall(r"\d{4}-\d\d-\d\d", filters) for filters in read] == [[str(late.first().time_stamp.date())]]
     assert rows(sh.maintained_hourly(spark, folder, state)) == rows(telemetry.hourly_summary_merge(spark, folder))
+
+
+def test_hour_ends_move_samples_once(spark):
+    samples = spark.createDataFrame([], sh.SAMPLES)
+    plan = ch.hour_ends(samples.repartition(2))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from upkeep.functions import timecols as tc
 from upkeep.functions.roles import AMP, AMP_TOTAL, OPEN, ROLES, VALVE
 from upkeep.operators import hourly as hr
-from upkeep.operators.signals import aligned_pieces
+from upkeep.operators.signals import aligned_pieces, last_per_second
 from upkeep.operators.tags import complete_codes, tag_role_resolution
 
 SIGNAL_HOUR = ["code", "role", "h"]
@@ -34,24 +34,20 @@ def role_samples(tags: DataFrame, analog: DataFrame, digital: DataFrame) -> Data
             .select("code", "role", "h", "day", "time_stamp", "num_val", "str_val", "seq"))
 
 
-def _per_second(samples: DataFrame) -> DataFrame:
-    """The last value ``v`` of each signal in every whole second, after the last arrival per time stamp has won."""
-    latest = samples.groupBy(*SIGNAL_HOUR, "time_stamp").agg(F.max_by(F.struct("num_val", "str_val"), "seq").alias("v"))
-    valued = F.when(F.col("v.num_val").isNotNull() | F.col("v.str_val").isNotNull(), F.col("time_stamp"))
-    return latest.groupBy(*SIGNAL_HOUR, tc.ceil_seconds(F.col("time_stamp")).alias("sec")).agg(
-        F.max_by("v", "time_stamp").alias("v"), F.min("time_stamp").alias("first_ts"), F.min_by("v", "time_stamp").alias("first_v"),
-        F.min(valued).alias("first_valid"), F.max(valued).alias("last_valid"))
-
-
 def hour_ends(samples: DataFrame) -> DataFrame:
     """Per signal and hour with samples: the value held at its end (``v``), its first sample, and when it had values.
 
-    ``seen`` is the first second at which the held value is not null.
+    Of samples with the same time stamp the last arrival counts.  ``seen`` is the first second at which the held value is not null.
     """
-    seen = F.when(F.col("v.num_val").isNotNull() | F.col("v.str_val").isNotNull(), F.col("sec"))
-    return _per_second(samples).groupBy(*SIGNAL_HOUR).agg(
-        F.max_by("v", "sec").alias("v"), F.min("first_ts").alias("first_ts"), F.min_by("first_v", "first_ts").alias("first_v"),
-        F.min("first_valid").alias("first_valid"), F.max("last_valid").alias("last_valid"), F.min(seen).alias("seen"))
+    following = F.lead("time_stamp").over(Window.partitionBy(*SIGNAL_HOUR).orderBy("time_stamp", "seq"))
+    latest = samples.withColumn("following", following).where(F.col("following").isNull() | (F.col("following") != F.col("time_stamp")))
+    sec = tc.ceil_seconds(F.col("time_stamp"))
+    has_value = F.col("num_val").isNotNull() | F.col("str_val").isNotNull()
+    ends_second = F.col("following").isNull() | (tc.ceil_seconds(F.col("following")) != sec)
+    valued, v = F.when(has_value, F.col("time_stamp")), F.struct("num_val", "str_val")
+    return latest.groupBy(*SIGNAL_HOUR).agg(
+        F.max_by(v, "time_stamp").alias("v"), F.min("time_stamp").alias("first_ts"), F.min_by(v, "time_stamp").alias("first_v"),
+        F.min(valued).alias("first_valid"), F.max(valued).alias("last_valid"), F.min(F.when(has_value & ends_second, sec)).alias("seen"))
 
 
 def machine_spans(ends: DataFrame) -> DataFrame:
@@ -104,17 +100,18 @@ def hours_measured(inputs: DataFrame, samples: DataFrame) -> DataFrame:
     """``code, h`` and the eight measures of the hours in ``inputs``, from the ``samples`` of those hours."""
     def point(role: str, sec: Column, value: Column, rank: int) -> Column:
         number, text = (F.lit(None), value) if role == VALVE else (value, F.lit(None))
-        return F.struct(F.lit(role).alias("role"), sec.alias("sec"), F.struct(number.cast("double").alias("num_val"), text.cast("string").alias("str_val")).alias("v"), F.lit(rank).alias("rank"))
+        return F.struct(F.lit(role).alias("role"), sec.alias("sec"), number.cast("double").alias("num_val"), text.cast("string").alias("str_val"), F.lit(rank).alias("rank"))
 
     begins = [point(r, F.col("inputs.start"), F.col(f"inputs.{r}"), 0) for r in ROLES]
     opens = point(VALVE, F.col("inputs.opened"), F.lit(OPEN), 1)
-    held = inputs.select("code", "h", F.inline(F.array(*begins, opens))).where(F.col("sec").isNotNull())
-    sampled = _per_second(samples).select("code", "h", "role", "sec", "v", F.lit(2).alias("rank"))
-    points = held.unionByName(sampled).groupBy("code", "h", "role", "sec").agg(F.max_by("v", "rank").alias("v"))
     ends = inputs.select("code", "h", (F.col("inputs.end") - 1).alias("grid_end_sec"))
-    pieces = points.join(ends, ["code", "h"]).where(F.col("sec") <= F.col("grid_end_sec")).select(
-        "code", "h", "role", F.col("sec").alias("start"), "v.num_val", "v.str_val", "grid_end_sec")
-    return hr.measures_of(aligned_pieces(pieces))
+    held = inputs.select("code", "h", (F.col("inputs.end") - 1).alias("grid_end_sec"), F.inline(F.array(*begins, opens)))
+    sampled = samples.join(ends, ["code", "h"]).withColumns({"sec": tc.ceil_seconds(F.col("time_stamp")), "rank": F.lit(2)})
+    points = (held.withColumns({"time_stamp": F.lit(None).cast("timestamp_ntz"), "seq": F.lit(None).cast("long")})
+              .unionByName(sampled.select(*held.columns, "time_stamp", "seq")).where(F.col("sec") <= F.col("grid_end_sec")))
+    # Dealt by machine and hour once, which serves all steps that follow.
+    pieces = last_per_second(points.repartition("code", "h"), ["code", "h", "role"], "rank", "time_stamp", "seq")
+    return hr.measures_of(aligned_pieces(pieces.withColumnRenamed("sec", "start")))
 
 
 def finished_hours(measured: DataFrame, spans: DataFrame) -> DataFrame:
