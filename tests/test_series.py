@@ -78,3 +78,17 @@ def test_zero_runs_need_three(spark):
     grid = sr.gap_grid(series_frame(spark, [1, 0, 0, 1, 0, 0, 0, 1]), KEYS)
     runs = sr.zero_runs(sr.fill_linear(grid, KEYS), KEYS).collect()
     assert [(r["first_idx"], r["last_idx"], r["hours"]) for r in runs] == [(4, 6, 3)]
+
+
+def test_grid_keeps_repeated_hours_and_skips_odd_ones(spark):
+    at = [timedelta(0), timedelta(hours=1), timedelta(hours=1), timedelta(hours=1, minutes=20), timedelta(hours=4, microseconds=-1)]
+    rows = spark.createDataFrame([("s", T0 + t, float(n)) for n, t in enumerate(at)], "code string, time_stamp timestamp_ntz, pamp_avg double")
+    grid = sr.gap_grid(rows, KEYS)
+    assert sorted((r.idx, r.pamp_avg or 0.0, r.present) for r in grid.collect()) == [
+        (0, 0.0, True), (1, 1.0, True), (1, 2.0, True), (2, 0.0, False), (3, 0.0, False)]
+
+
+def test_grid_moves_stored_hours_once(spark):
+    """Only the stored hours are shuffled and sorted, never the longer grid against them."""
+    plan = sr.gap_grid(series_frame(spark, [1, "_", 3]), KEYS)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
