@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from upkeep.models import ets, grouped, holt, linear, trend_seasonal
 from upkeep.operators import series as sr
@@ -50,6 +51,15 @@ def test_trend_seasonal_all_zero():
     assert np.all(np.isfinite(pred)) and np.allclose(pred, 0.0)
 
 
+def test_trend_seasonal_settles_in_few_steps(monkeypatch):
+    """One extreme value among equal ones leaves many slope changes close to zero."""
+    steps, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: steps.append(1) or solve(a, b))
+    h = np.arange(1440, dtype=float)
+    trend_seasonal.fit(h, np.where(h == 700, 1e9, 1.0), epoch_days(h))
+    assert len(steps) < 100
+
+
 def test_ets_continues_line():
     y = 3.0 * np.arange(1440) + 7.0
     model = ets.fit(y)
@@ -145,3 +155,15 @@ def test_grouped_fit_failure_is_isolated(spark):
     res = grouped.forecast_with_status(good.unionByName(bad), fut, ["batch_id", "pos"], kind="ets").collect()
     status = {(r["batch_id"], r["status"]) for r in res}
     assert (1, "success") in status and (2, "fit_failed") in status
+
+
+def test_fits_are_dealt_over_tasks_of_their_own(spark):
+    """Rows that already lie by series would otherwise stay in the few partitions that adaptive execution leaves."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(grouped.TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        rows = training_frame(spark, range(50)).groupBy("batch_id", "pos").agg(*[F.first(c).alias(c) for c in ("code", "idx", "ds", "y")])
+        plan = grouped.fit_trend_seasonal(rows, ["batch_id", "pos"])._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
