@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from upkeep.operators import series as sr
+from upkeep.plans.series import SeriesPlan
 
 KEYS = ["code"]
 T0 = datetime(2024, 1, 1)
@@ -92,3 +93,14 @@ def test_grid_moves_stored_hours_once(spark):
     """Only the stored hours are shuffled and sorted, never the longer grid against them."""
     plan = sr.gap_grid(series_frame(spark, [1, "_", 3]), KEYS)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_training_windows_are_cut_where_the_series_lie(spark):
+    """A join with the anchors would sort whole series again, in tasks that grow with the table."""
+    hourly = series_frame(spark, [1] * 10)
+    anchored = spark.createDataFrame([("s", T0 + timedelta(hours=6, minutes=40))], "code string, anchor timestamp_ntz")
+    series = SeriesPlan(hourly, anchored, KEYS, training_hours=4)
+    plan = series.training._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted((r.idx, r.y) for r in series.training.collect()) == [(4, 5.0), (5, 6.0), (6, 7.0), (7, 8.0)]
+    assert [(r.anchor_idx, r.last_idx) for r in series.anchors.collect()] == [(7, 9)]
