@@ -29,16 +29,17 @@ def components(models: DataFrame, horizon_hours: int) -> DataFrame:
 
     All columns of ``models`` but its parameters are kept.  Models whose fit failed give no rows.
     """
-    hours = models.where(F.col("y_scale").isNotNull()).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
-    at = hours.withColumn("ds", tc.add_hours(F.col("last_ds"), F.col("h")))
-    share = lambda later: tc.hours_between(later, F.col("origin_ds")) / F.col("span_hours")
     bends = F.zip_with("changepoint_hours", "deltas", lambda hour, delta: F.struct(hour.alias("hour"), delta.alias("delta")))
-    # Every bend lies in the training window, so beyond it the trend is one line through the window's end.
-    slope = F.col("slope") + F.aggregate("deltas", F.lit(0.0), lambda total, delta: total + delta)
-    level = F.col("intercept") - F.aggregate(bends, F.lit(0.0), lambda total, b: total + b["delta"] * b["hour"]) / F.col("span_hours")
+    # Every bend lies in the training window, so beyond it the trend is one line through the window's end, worked out once per model.
+    line = {"slope": F.col("slope") + F.aggregate("deltas", F.lit(0.0), lambda total, delta: total + delta),
+            "intercept": F.col("intercept") - F.aggregate(bends, F.lit(0.0), lambda total, b: total + b["delta"] * b["hour"]) / F.col("span_hours")}
+    lines = models.where(F.col("y_scale").isNotNull()).withColumns(line).drop("changepoint_hours", "deltas")
+    hours = lines.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
+    at = hours.withColumn("ds", tc.add_hours(F.col("last_ds"), F.col("h")))
+    share = tc.hours_between(F.col("ds"), F.col("origin_ds")) / F.col("span_hours")
     seconds = tc.floor_seconds(F.col("ds"))
-    parts = {"trend": level + slope * share(F.col("ds")), "daily": _waves(seconds, DAY_SECONDS, DAILY_ORDER, 0),
+    parts = {"trend": F.col("intercept") + F.col("slope") * share, "daily": _waves(seconds, DAY_SECONDS, DAILY_ORDER, 0),
              "weekly": _waves(seconds, WEEK_SECONDS, WEEKLY_ORDER, 2 * DAILY_ORDER)}
     out = at.withColumns({name: part * F.col("y_scale") for name, part in parts.items()})
-    used = ("n", "y_scale", "first_ds", "origin_ds", "last_ds", "span_hours", "intercept", "slope", "changepoint_hours", "deltas", "betas", "sigma", "status")
+    used = ("n", "y_scale", "first_ds", "origin_ds", "last_ds", "span_hours", "intercept", "slope", "betas", "sigma", "status")
     return out.withColumn("predicted", F.col("trend") + F.col("daily") + F.col("weekly")).drop(*used)
