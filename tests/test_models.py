@@ -167,3 +167,11 @@ def test_fits_are_dealt_over_tasks_of_their_own(spark):
         assert "REPARTITION_BY_NUM" in plan
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_flexibilities_share_the_work_on_a_window(monkeypatch):
+    h, calls, qr = np.arange(1440.0), [], np.linalg.qr
+    monkeypatch.setattr(np.linalg, "qr", lambda *a, **k: calls.append(1) or qr(*a, **k))
+    fit = trend_seasonal.fitter(h, 3 * h, epoch_days(h))
+    models = [fit(f) for f in (0.001, 0.5, 0.001)]
+    assert len(calls) == 1 and models[0] == models[2]
