@@ -104,3 +104,22 @@ def test_training_windows_are_cut_where_the_series_lie(spark):
     assert "Join" not in plan and "Exchange" not in plan
     assert sorted((r.idx, r.y) for r in series.training.collect()) == [(4, 5.0), (5, 6.0), (6, 7.0), (7, 8.0)]
     assert [(r.anchor_idx, r.last_idx) for r in series.anchors.collect()] == [(7, 9)]
+
+
+def two_requests(spark):
+    """Two requests for one machine whose look-backs start at the same stored hour."""
+    asked = [(1, 0, "s", T0 + timedelta(hours=6)), (2, 0, "s", T0 + timedelta(hours=8))]
+    return spark.createDataFrame(asked, "batch_id long, pos int, code string, anchor timestamp_ntz")
+
+
+def test_anchor_hours_need_no_series(spark):
+    """Finding the hour of an anchor takes the bounds of its series, not the series."""
+    plan = SeriesPlan(series_frame(spark, [1] * 10), two_requests(spark), ["batch_id", "pos"])
+    assert sorted((r.batch_id, r.anchor_idx, r.last_idx) for r in plan.anchors.collect()) == [(1, 6, 9), (2, 8, 9)]
+    assert not {"machine_series", "grid", "lookback"} & set(vars(plan))
+
+
+def test_look_back_leaves_out_the_hour_at_its_start(spark):
+    asked = spark.createDataFrame([("s", T0 + timedelta(days=1, hours=2)), ("s", T0 + timedelta(days=9)), ("t", T0)], "code string, anchor timestamp_ntz")
+    spans = sr.lookback_spans(series_frame(spark, [1] * 10), asked, days=1).collect()
+    assert [(r.code, r.first_ds, r.last_idx) for r in spans] == [("s", T0 + timedelta(hours=3), 6)]
