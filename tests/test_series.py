@@ -119,6 +119,13 @@ def test_anchor_hours_need_no_series(spark):
     assert not {"machine_series", "grid", "lookback"} & set(vars(plan))
 
 
+def test_requests_for_one_machine_share_its_series(spark):
+    plan = SeriesPlan(series_frame(spark, [1] * 10), two_requests(spark), ["batch_id", "pos"], training_hours=4)
+    assert plan.machine_series.count() == 10
+    assert sorted((r.batch_id, r.idx, r.y) for r in plan.training.collect()) == [
+        (1, 3, 4.0), (1, 4, 5.0), (1, 5, 6.0), (1, 6, 7.0), (2, 5, 6.0), (2, 6, 7.0), (2, 7, 8.0), (2, 8, 9.0)]
+
+
 def test_look_back_leaves_out_the_hour_at_its_start(spark):
     asked = spark.createDataFrame([("s", T0 + timedelta(days=1, hours=2)), ("s", T0 + timedelta(days=9)), ("t", T0)], "code string, anchor timestamp_ntz")
     spans = sr.lookback_spans(series_frame(spark, [1] * 10), asked, days=1).collect()
