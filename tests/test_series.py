@@ -130,3 +130,12 @@ def test_look_back_leaves_out_the_hour_at_its_start(spark):
     asked = spark.createDataFrame([("s", T0 + timedelta(days=1, hours=2)), ("s", T0 + timedelta(days=9)), ("t", T0)], "code string, anchor timestamp_ntz")
     spans = sr.lookback_spans(series_frame(spark, [1] * 10), asked, days=1).collect()
     assert [(r.code, r.first_ds, r.last_idx) for r in spans] == [("s", T0 + timedelta(hours=3), 6)]
+
+
+@pytest.mark.parametrize("hours", [0, 1, 23, 23.5])
+def test_midnights_are_those_of_the_hourly_grid(spark, hours):
+    last = spark.createDataFrame([("s", T0 + timedelta(hours=hours), 7)], "code string, ds_last timestamp_ntz, idx_last int")
+    rows = lambda df: sorted((r.h, r.ds, r.idx) for r in df.collect())
+    midnights = sr.future_midnights(last)
+    assert "sequence(1, 1440" not in midnights._jdf.queryExecution().toString()
+    assert rows(midnights) == rows(sr.future_grid(last).where("is_midnight"))
